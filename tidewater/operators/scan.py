@@ -38,12 +38,15 @@ class Running:
     ``inclusive`` includes the current row; otherwise only earlier rows count.
     ``first`` / ``last`` skip nulls when ``ignore_nulls`` is set; otherwise they
     return the value of the very first / last row, null or not.
+    ``peers`` uses a RANGE frame on the first order column, so rows that tie on
+    it share one result (the bucket must then be a function of that column).
     """
 
     kind: str
     value: Column
     inclusive: bool = True
     ignore_nulls: bool = True
+    peers: bool = False
 
 
 def time_bucket(ts: Column, seconds: int) -> Column:
@@ -111,6 +114,14 @@ def _combine(r: Running, pre: Column, loc: Column) -> Column:
     return out if r.ignore_nulls else out.getField("v")
 
 
+def _frame(r: Running, part: list[str], order: Sequence[Column | str], w):
+    if r.peers:
+        # RANGE frame on the first order column: rows with an equal value share a result.
+        lead = order[0] if isinstance(order[0], Column) else F.col(order[0])
+        return Window.partitionBy(*part).orderBy(lead).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return w.rowsBetween(Window.unboundedPreceding, 0 if r.inclusive else -1)
+
+
 def _prepare(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_on: Sequence[str] | None) -> DataFrame:
     df = df.withColumn(BUCKET, bucket)
     part = [*keys, BUCKET]
@@ -142,7 +153,7 @@ def running(
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for name, r in outputs.items():
         v = _wrapped(r)
-        frame = w.rowsBetween(Window.unboundedPreceding, 0 if r.inclusive else -1)
+        frame = _frame(r, part, order, w)
         df = df.withColumn(f"__loc_{name}", _over(r, v, frame)).withColumn(f"__tot_{name}", _over(r, v, w_all))
 
     summary = df.groupBy(*part).agg(*[F.first(f"__tot_{n}").alias(f"__tot_{n}") for n in outputs])
