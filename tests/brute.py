@@ -28,3 +28,19 @@ def rising_alarms(pdf: pd.DataFrame, hold_us: int = 10_000_000) -> set:
         if armed is not None and armed[0] <= horizon:
             out.add((key, int(armed[0]), int(armed[1])))
     return out
+
+
+def skip_past_last(matches, position) -> set:
+    """Greedy skip-past-last over matches (id, seqs): visit by (last, first) position, keep non-overlapping."""
+    by_key = {}
+    for key, seqs in matches:
+        by_key.setdefault(key, []).append(tuple(seqs))
+    kept = set()
+    for key, ms in by_key.items():
+        ms.sort(key=lambda s: (position[s[-1]], position[s[0]]))
+        last = None
+        for s in ms:
+            if last is None or position[s[0]] > last:
+                kept.add((key, s))
+                last = position[s[-1]]
+    return kept
