@@ -72,7 +72,7 @@ r AS (SELECT tx_id, 'receipt' AS side, NULL::BIGINT AS order_id, pay_channel, ev
       WHERE tx_id IS NOT NULL AND tx_id <> ''),
 e AS (SELECT * FROM p UNION ALL SELECT * FROM r),
 o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY tx_id ORDER BY event_time, CASE WHEN side = 'pay' THEN 0 ELSE 1 END,
-                                   order_id, pay_channel) AS i FROM e),
+                                   order_id NULLS FIRST, pay_channel NULLS FIRST) AS i FROM e),
 -- the matching state machine, one step per row: did this row consume the waiting one?
 s AS (
   SELECT tx_id, i, side, FALSE AS matched FROM o WHERE i = 1

@@ -298,7 +298,7 @@ p AS (SELECT seq, id, ts, vc, COALESCE(LAG(vc) OVER (PARTITION BY id ORDER BY ar
 SELECT seq, id, ts, prev_vc, vc FROM p WHERE abs(vc - prev_vc) > 10"""
 
 RUNNING_TOP3_SQL = _DISTINCT + f"""
-SELECT seq, id, list_sort(list(vc) FILTER (WHERE vc IS NOT NULL) {_RUN}, 'DESC')[1:3] AS top3 FROM r"""
+SELECT seq, id, COALESCE(list_sort(list(vc) FILTER (WHERE vc IS NOT NULL) {_RUN}, 'DESC')[1:3], []) AS top3 FROM r"""
 
 COUNT_TUMBLE_SQL = _DISTINCT + """
 , n AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY arrival, seq) AS n FROM r)
