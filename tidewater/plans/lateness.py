@@ -138,3 +138,5 @@ WINDOW_TOP_N_LATE_SQL = _SLIDE_CLS + """
 , t AS (SELECT id, we AS window_end, COUNT(*) AS ct FROM c WHERE cls <> 'dropped' GROUP BY 1, 2)
 SELECT window_end, id, ct, rnk FROM (
   SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY ct DESC, id) AS INTEGER) AS rnk FROM t) WHERE rnk <= 3"""
+
+LATE_SLIDING_DROPPED_SQL = _WM + "SELECT seq, id, ts FROM w WHERE wm >= ts - ts % 5 + 30 + 5"

@@ -11,7 +11,7 @@ and a full run yields every stored row exactly once.
 
     spark.dataSource.register(SensorReadingsSource)
     spark.read.format("sensor_readings_replay").load(path)
-    spark.readStream.format("sensor_readings_replay").option("splitsPerBatch", 4).load(path)
+    spark.readStream.format("sensor_readings_replay").option("rowsPerSplit", 100000).load(path)
 """
 
 from __future__ import annotations
@@ -76,20 +76,18 @@ class _BatchReader(DataSourceReader):
 
 
 class _StreamReader(DataSourceStreamReader):
-    def __init__(self, path: str, rows_per_split: int, splits_per_batch: int):
-        self.path, self.rows_per_split, self.splits_per_batch = path, rows_per_split, splits_per_batch
+    """Offsets count splits in listing order; files added later are listed after the old ones."""
+
+    def __init__(self, path: str, rows_per_split: int):
+        self.path, self.rows_per_split = path, rows_per_split
         self._splits = list_splits(path, rows_per_split)
 
     def initialOffset(self):
         return {"split": 0}
 
-    def latestOffset(self, start=None, limit=None):
-        # Called without arguments by older runtimes; newer ones pass the start offset.
-        begin = (start or {"split": 0})["split"] if isinstance(start, dict) else 0
-        end = len(self._splits)
-        if self.splits_per_batch:
-            end = min(end, begin + self.splits_per_batch)
-        return {"split": end}
+    def latestOffset(self):
+        self._splits = list_splits(self.path, self.rows_per_split)
+        return {"split": len(self._splits)}
 
     def partitions(self, start, end):
         return self._splits[start["split"] : end["split"]]
@@ -116,4 +114,4 @@ class SensorReadingsSource(DataSource):
         return _BatchReader(self._path(), int(self.options.get("rowsPerSplit", 0)))
 
     def streamReader(self, schema):
-        return _StreamReader(self._path(), int(self.options.get("rowsPerSplit", 0)), int(self.options.get("splitsPerBatch", 0)))
+        return _StreamReader(self._path(), int(self.options.get("rowsPerSplit", 0)))
