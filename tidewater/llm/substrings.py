@@ -172,9 +172,9 @@ def drop_repeated_substrings(docs: DataFrame, length: int = LENGTH) -> DataFrame
     wholly if they are long enough.  Other columns stay; those named ``kept`` or ``removed`` are replaced.
     """
     windows = repeated_windows(docs, length).distinct()
-    found = staged(windows.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("found")).select(F.col("key").alias("of"), "found"), "repeats")
+    found = windows.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("found")).select(F.col("key").alias("of"), "found")
     packed = docs.select(F.struct("*").alias("row"), content_key(F.col("text")).alias("key"))
-    joined = packed.join(broadcast_if_small(found, 2_000_000, "found"), F.col("key") == F.col("of"), "left")
+    joined = packed.join(found, F.col("key") == F.col("of"), "left")
     kind = T.StructType().add("kept", T.BinaryType()).add("removed", T.ArrayType(T.StructType().add("start", T.LongType()).add("end", T.LongType())))
     cut = F.arrow_udf(lambda texts, found: _cut(texts, found, length), kind)
     done = joined.select("row", cut(F.col("row")["text"], F.col("found")).alias("cut"))
