@@ -7,10 +7,10 @@ import pandas as pd
 
 def rising_alarms(pdf: pd.DataFrame, hold_us: int = 10_000_000) -> set:
     """Alarms (id, due_us, armed_seq) by replaying each sensor's readings one by one."""
-    pdf = pdf.drop_duplicates("seq")
-    pdf = pdf[pdf["vc"].notna()].copy()
+    pdf = pdf.drop_duplicates("seq").copy()
     pdf["t"] = pdf["arrival"].astype("int64") // 1000 if str(pdf["arrival"].dtype).startswith("datetime64[ns") else pdf["arrival"]
-    horizon = pdf["t"].max()
+    horizon = pdf["t"].max()  # readings without a level still move the clock
+    pdf = pdf[pdf["vc"].notna()]
     out = set()
     for key, g in pdf.sort_values(["t", "seq"]).groupby("id", sort=False):
         prev = None

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def split_tokens(text: Column, sep: str) -> Column:
     """Array of tokens of ``text`` split on the single character ``sep``."""
     quoted = re.escape(sep)
-    trimmed = F.regexp_replace(text, f"(?:{quoted})+$", "")
+    trimmed = F.regexp_replace(text, rf"(?:{quoted})+\z", "")
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))

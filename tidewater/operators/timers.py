@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,40 +34,34 @@ def heartbeats(df: DataFrame, key: str, clock: str, period_ms: int) -> DataFrame
     return ticks.select(key, F.explode(F.sequence(start, F.col("__h"), step)).alias("tick"))
 
 
-def _alarm_scan(key: str, hold_us: int):
-    def scan(batches):
-        for pdf in batches:
-            out_key, out_time, out_seq = [], [], []
-            # Rows arrive sorted by (key, run, clock, seq); runs never span partitions.
-            for (_, _), run in pdf.groupby(["__k", "__run"], sort=False):
-                times = run["__t"].to_numpy()
-                rises = run["__rise"].to_numpy()
-                seqs = run["__seq"].to_numpy()
-                if not rises[0]:
-                    continue
-                due, armed_by = times[0] + hold_us, seqs[0]
-                armed = True
-                for t, rise, s in zip(times[1:], rises[1:], seqs[1:]):
-                    if armed and due <= t:
-                        out_key.append(run["__k"].iloc[0])
-                        out_time.append(due)
-                        out_seq.append(armed_by)
-                        armed = False
-                    if rise:
-                        if not armed:
-                            due, armed_by, armed = t + hold_us, s, True
-                    else:
-                        armed = False
-                        break
-                if armed and bool(run["__open"].iloc[0]) and due <= int(run["__h"].iloc[0]):
-                    out_key.append(run["__k"].iloc[0])
-                    out_time.append(due)
-                    out_seq.append(armed_by)
-            yield pd.DataFrame({"__k": out_key, "__due": out_time, "armed_seq": out_seq})
+def _alarm_scan(hold_us: int):
+    """Replay runs of rises one row at a time; a run may go on in the next batch."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for pdf in batches for row in zip(*(pdf[name].tolist() for name in ["__k", "__run", "__t", "__seq", "__rise", "__open", "__h"])))
+        fired: list[tuple] = []
+        for (key, _), run in groupby(rows, key=lambda row: row[:2]):
+            armed = None
+            for _, _, t, seq, rise, is_open, horizon in run:
+                if armed and armed[0] <= t:
+                    fired.append((key, *armed))
+                    armed = None
+                armed = (armed or (t + hold_us, seq)) if rise else None
+            if armed and is_open and armed[0] <= horizon:
+                fired.append((key, *armed))
+            if len(fired) >= 10_000:
+                yield _alarm_frame(fired)
+                fired = []
+        yield _alarm_frame(fired)
 
     return scan
 
 
+def _alarm_frame(fired: list[tuple]) -> pd.DataFrame:
+    keys, due, seqs = zip(*fired) if fired else ((), (), ())
+    return pd.DataFrame({"__k": pd.Series(keys, dtype=object), "__due": pd.Series(due, dtype="int64"), "armed_seq": pd.Series(seqs, dtype="int64")})
+
+
 def rising_alarms(
     df: DataFrame,
     key: str,
@@ -82,8 +77,12 @@ def rising_alarms(
     Per key in ``(clock, seq)`` order: a due timer fires first (alarm, disarm);
     then a rise (the key's first row, or a value above the previous one) arms
     a timer ``hold_seconds`` later unless one is armed, and a non-rise cancels
-    it.  Timers due by the latest clock of the input fire at the end.
+    it.  Timers due by the latest clock of the input fire at the end.  Rows with a
+    null value only move that clock.
     """
+    t_us = F.unix_micros(clock)
+    horizon = df.agg(F.max(t_us).alias("__h"))
+    df = df.filter(F.col(value).isNotNull())
     order = [clock, seq]
     bucket = time_bucket(F.col(clock), bucket_seconds)
     prev = neighbors(df, [key], order, bucket, F.col(value), lag=1, distinct_on=distinct_on)
@@ -92,8 +91,6 @@ def rising_alarms(
     # A run is the rises after a non-rise, plus the non-rise that ends it.
     runs = running(flagged, [key], order, time_bucket(F.col(clock), bucket_seconds),
                    {"__run": Running("count", F.when(~F.col("__rise"), 1), inclusive=False)})
-    t_us = F.unix_micros(clock)
-    horizon = df.agg(F.max(t_us).alias("__h"))
     stats = runs.groupBy(key, "__run").agg(
         F.min(t_us).alias("__t0"), F.max(t_us).alias("__t1"), F.bool_and("__rise").alias("__open")
     )
@@ -109,5 +106,5 @@ def rising_alarms(
     schema = T.StructType([
         T.StructField("__k", df.schema[key].dataType), T.StructField("__due", T.LongType()), T.StructField("armed_seq", T.LongType()),
     ])
-    alarms = ordered.mapInPandas(_alarm_scan(key, hold_us), schema)
+    alarms = ordered.mapInPandas(_alarm_scan(hold_us), schema)
     return alarms.select(F.col("__k").alias(key), F.timestamp_micros("__due").alias("alarm_time"), "armed_seq")

@@ -148,7 +148,7 @@ def jump_alert(spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET_
     df = sensor_readings(spark, data_dir, ["id", "ts", "vc", "arrival", "seq"]).filter(F.col("vc").isNotNull())
     prev = previous_value(df, "id", ARRIVAL_ORDER, _arrival_bucket(bucket_seconds), F.col("vc"), "prev", distinct_on=["seq"])
     prev = prev.withColumn("prev_vc", F.coalesce(F.col("prev"), F.lit(0)))
-    return prev.filter(F.abs(F.col("vc") - F.col("prev_vc")) > threshold).select("seq", "id", "ts", "prev_vc", "vc")
+    return prev.filter(F.abs(F.col("vc").cast("long") - F.col("prev_vc")) > threshold).select("seq", "id", "ts", "prev_vc", "vc")
 
 
 def running_top_k_readings(spark: SparkSession, data_dir: str, k: int = 3, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -172,7 +172,7 @@ def count_slide(spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET
     df = sensor_readings(spark, data_dir, ["id", "vc", "arrival", "seq"])
     prev = previous_value(df, "id", ARRIVAL_ORDER, _arrival_bucket(bucket_seconds), F.col("vc"), "prev_vc", distinct_on=["seq"])
     both = F.when(F.col("vc").isNull(), F.col("prev_vc")).when(F.col("prev_vc").isNull(), F.col("vc")).otherwise(
-        F.col("vc") + F.col("prev_vc")
+        F.col("vc").cast("long") + F.col("prev_vc")
     )
     return prev.select("seq", "id", both.cast("long").alias("vc_sum"))
 
@@ -254,7 +254,7 @@ def repartition_even(spark: SparkSession, data_dir: str, n: int = 8, mode: str =
             .withColumn("part", F.pmod(F.col("__off") + F.col("__pos"), F.lit(n)).cast("int"))
             .drop("__pid", "__pos", "__off")
         )
-    return tagged.repartition(n, "part").select("id", "ts", "vc", "seq", "part")
+    return tagged.repartitionById(n, "part").select("id", "ts", "vc", "seq", "part")
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names)

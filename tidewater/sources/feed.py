@@ -57,8 +57,7 @@ def parse_feed(feed: DataFrame, fail_on_malformed: bool = False, distinct: bool
     """
     c = classify_feed(feed, distinct)
     if fail_on_malformed:
-        checked = c.withColumn(
-            "valid",
+        checked = c.filter(
             F.when(F.col("valid"), F.lit(True)).otherwise(
                 F.raise_error(F.concat(F.lit("malformed message: "), F.coalesce(F.col("payload"), F.lit("null"))))
             ),

@@ -21,7 +21,7 @@ from tidewater.streaming.runner import run_available_now, stream_table
 VALID_BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
 
-def word_count_stream(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = 1) -> DataFrame:
+def word_count_stream(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = None) -> DataFrame:
     """Running word counts over lines read as a stream; survives stop and restart.
 
     The aggregation state lives in the checkpoint; every micro-batch rewrites
@@ -39,16 +39,16 @@ def word_count_stream(spark: SparkSession, data_dir: str, folder: str | None = N
     return spark.read.parquet(out)
 
 
-def resumable_count(spark: SparkSession, data_dir: str, folder: str | None = None, dedup_delay: str = "10 minutes") -> DataFrame:
+def resumable_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Readings per sensor, counted once per ``seq`` across restarts.
 
-    Copies of a reading share its arrival time, so de-duplication only needs
-    state for ``dedup_delay`` behind the watermark.  Counts are kept in the
-    streaming state; the sink overwrites the full table each micro-batch.
+    Every ``seq`` seen stays in the streaming state, because a reading may arrive
+    in a later run however old it is: a watermark would drop it.  The sink
+    overwrites the full table of counts each micro-batch.
     """
     folder = folder or job_folder(spark, "resumable_count")
-    readings = stream_table(spark, data_dir, "sensor_readings", ["id", "arrival", "seq"])
-    distinct = readings.withWatermark("arrival", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
+    readings = stream_table(spark, data_dir, "sensor_readings", ["id", "seq"])
+    distinct = readings.dropDuplicates(["seq"])
     counts = distinct.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
     out = f"{folder}/counts"
 
@@ -61,26 +61,26 @@ def resumable_count(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 def sensor_topic_filter_copy(
-    spark: SparkSession, data_dir: str, folder: str | None = None, sensor: str = "sensor_1", dedup_delay: str = "1 hour"
+    spark: SparkSession, data_dir: str, folder: str | None = None, sensor: str = "sensor_1"
 ) -> DataFrame:
     """Continuous copy of one sensor's well-formed messages, re-encoded as ``id,ts,vc``.
 
     The sink here is a file sink (exactly once through its commit log); a
     message-queue sink takes the same ``topic_partition, msg_offset,
-    message`` rows.  Malformed messages are counted in a side table.
+    message`` rows.  A message delivered twice is copied once, however late the
+    second delivery is.  Malformed messages are left out.
     """
     folder = folder or job_folder(spark, "sensor_topic_filter_copy")
-    feed = stream_table(spark, data_dir, "sensor_feed", ["topic_partition", "msg_offset", "arrival", "payload"])
-    once = feed.withWatermark("arrival", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    parsed = classify_feed(once, distinct=False)
-    kept = parsed.filter(F.col("valid") & (F.col("id") == F.lit(sensor))).select(
+    feed = stream_table(spark, data_dir, "sensor_feed", ["topic_partition", "msg_offset", "payload"])
+    parsed = classify_feed(feed, distinct=False)
+    kept = parsed.filter(F.col("valid") & (F.col("id") == F.lit(sensor))).dropDuplicates(MESSAGE_KEY).select(
         *MESSAGE_KEY, csv_message("id", "ts", "vc").alias("message")
     )
     run_available_now(kept.writeStream.format("parquet").option("path", f"{folder}/sink").option("checkpointLocation", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/sink")
 
 
-def behavior_log_ingest(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = 1) -> DataFrame:
+def behavior_log_ingest(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = None) -> DataFrame:
     """Load the raw clickstream into a day-partitioned table without duplicates.
 
     Each micro-batch splits valid and invalid rows.  Invalid rows go to a
@@ -96,8 +96,8 @@ def behavior_log_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     def merge(batch: DataFrame, batch_id: int) -> None:
         valid = F.coalesce(F.col("behavior").isin(VALID_BEHAVIORS), F.lit(False))
         reason = F.when(F.col("behavior").isNull(), "null behavior").otherwise(F.concat(F.lit("unknown behavior: "), F.col("behavior")))
-        batch.filter(~valid).withColumn("reason", reason).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
-        day = F.date_format(F.timestamp_seconds("ts"), "yyyy-MM-dd")
+        batch.filter(~valid).withColumn("reason", reason).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400).cast("int")).cast("string")  # in UTC, whatever the session's zone
         rows = batch.filter(valid).dropDuplicates(["seq"]).withColumn("day", day)
         rows = rows.select("seq", "user_id", "item_id", "category_id", "behavior", "ts", "day")
         try:

@@ -23,12 +23,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, columns=None, ma
     return df.select(*columns) if columns else df
 
 
-def run_available_now(writer: DataStreamWriter, timeout_s: int = 600) -> None:
-    """Start with an available-now trigger, wait for it, and surface failures."""
+def run_available_now(writer: DataStreamWriter, timeout_s: int | None = None) -> None:
+    """Start with an available-now trigger, wait for it (without a limit by default), and surface failures."""
     query = writer.trigger(availableNow=True).start()
     try:
         finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is not None and not finished:
             raise TimeoutError(f"streaming query {query.name or query.id} still running after {timeout_s}s")
         if query.exception():
             raise query.exception()
