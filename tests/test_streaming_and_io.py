@@ -90,3 +90,50 @@ def test_catalog_and_upsert_and_file_sink(spark, sf001):
     kept = connectors.sensor_csv_file_sink(spark, sf001, folder=folder)
     lines = spark.read.text(f"{folder}/sensor_1").collect()
     assert len(lines) == kept.count() and all(line.value.count("|") == 2 for line in lines)
+
+
+def test_replayable_source_reads_a_new_file_once_wherever_it_sorts(spark):
+    from tidewater.sources.replay import SCHEMA, SensorReadingsSource
+
+    folder = _folder()
+    spark.dataSource.register(SensorReadingsSource)
+
+    def add(name, seqs):
+        rows = spark.range(seqs.start, seqs.stop).selectExpr("'s' AS id", "id AS ts", "CAST(id AS int) AS vc", "timestamp_seconds(id) AS arrival", "id AS seq")
+        rows.coalesce(1).write.parquet(f"{folder}/in/{name}")
+
+    def run():
+        stream = spark.readStream.format(SensorReadingsSource.name()).option("rowsPerSplit", 2).load(f"{folder}/in")
+        writer = stream.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ck")
+        assert writer.trigger(availableNow=True).start().awaitTermination(300)
+        return spark.read.schema(SCHEMA).parquet(f"{folder}/out").selectExpr("seq", "unix_seconds(arrival) AS at").orderBy("seq").collect()
+
+    add("m", range(0, 5))
+    assert run() == [(i, i) for i in range(5)]
+    add("a", range(5, 9))
+    assert run() == [(i, i) for i in range(9)]
+    assert run() == [(i, i) for i in range(9)]
+
+
+class FolderStore:
+    """A stand-in for a document store: one file for each key, with the version it was written at."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def put_if_newer(self, key, version, doc):
+        path = os.path.join(self.folder, key)
+        if not os.path.exists(path) or open(path).read().split("\n")[0] < str(version[1]).zfill(12):
+            with open(path, "w") as out:
+                out.write(f"{str(version[1]).zfill(12)}\n{doc}")
+
+    def close(self):
+        pass
+
+
+def test_latest_documents_reach_the_store_and_repeat_safely(spark, sf001):
+    folder = _folder()
+    for _ in range(2):
+        documents = connectors.sensor_latest_upsert(spark, sf001, client_factory=lambda: FolderStore(folder))
+    stored = {key: open(os.path.join(folder, key)).read().split("\n")[1] for key in os.listdir(folder)}
+    assert stored == {row.id: row.doc for row in documents.collect()}

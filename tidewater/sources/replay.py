@@ -4,10 +4,11 @@ It is a Python data source: Spark asks it for input partitions and reads each
 on an executor.  A split is one Parquet row group, optionally cut further into
 slices of ``rowsPerSplit`` rows, so the work spreads with the data.
 
-As a stream, the offset is the number of splits handed out so far; every
-micro-batch reads the splits between two committed offsets, each in
-``(arrival, seq)`` order, so a restart resumes after the last committed split
-and a full run yields every stored row exactly once.
+As a stream, the offset names the files handed out so far; a micro-batch reads
+the files that its end offset adds, each split in ``(arrival, seq)`` order.  A restart
+thus resumes with the files not yet committed, wherever their names sort, and a full run yields
+every stored row exactly once.  Files must not change once they are listed.  The path may be local or
+on any shared store that Arrow can open, such as ``hdfs://`` or ``s3://``.
 
     spark.dataSource.register(SensorReadingsSource)
     spark.read.format("sensor_readings_replay").load(path)
@@ -16,8 +17,7 @@ and a full run yields every stored row exactly once.
 
 from __future__ import annotations
 
-import glob
-import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
@@ -33,18 +33,30 @@ class Split(InputPartition):
     stop: int
 
 
-def _files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
-    return [path]
+def _open(path: str):
+    import pyarrow.parquet as pq
+    from pyarrow import fs
 
+    store, inner = fs.FileSystem.from_uri(path)
+    return pq.ParquetFile(store.open_input_file(inner))
 
-def list_splits(path: str, rows_per_split: int) -> list[Split]:
-    import pyarrow.parquet as pq
 
+def list_files(path: str) -> list[str]:
+    """The Parquet files at or below ``path``, without those that writers hide behind ``_`` or ``.``."""
+    from pyarrow import fs
+
+    store, inner = fs.FileSystem.from_uri(path)
+    if store.get_file_info(inner).type != fs.FileType.Directory:
+        return [path]
+    found = (info.path for info in store.get_file_info(fs.FileSelector(inner, recursive=True)) if info.is_file)
+    below = (name.removeprefix(inner).strip("/") for name in found if name.endswith(".parquet"))
+    return sorted(f"{path.rstrip('/')}/{name}" for name in below if not any(part[0] in "_." for part in name.split("/")))
+
+
+def list_splits(files: list[str], rows_per_split: int) -> list[Split]:
     splits = []
-    for f in _files(path):
-        meta = pq.ParquetFile(f).metadata
+    for f in files:
+        meta = _open(f).metadata
         for rg in range(meta.num_row_groups):
             n = meta.row_group(rg).num_rows
             step = rows_per_split or n or 1
@@ -53,15 +65,17 @@ def list_splits(path: str, rows_per_split: int) -> list[Split]:
     return splits
 
 
-def read_split(split: Split, ordered: bool):
-    import pyarrow.parquet as pq
+def read_split(split: Split, ordered: bool) -> Iterator:
+    import pyarrow as pa
 
-    table = pq.ParquetFile(split.path).read_row_group(split.row_group, columns=["id", "ts", "vc", "arrival", "seq"])
+    table = _open(split.path).read_row_group(split.row_group, columns=["id", "ts", "vc", "arrival", "seq"])
     table = table.slice(split.start, split.stop - split.start)
+    # Files may hold nanoseconds, which Spark's timestamps do not take.
+    at = table.schema.get_field_index("arrival")
+    table = table.set_column(at, "arrival", table["arrival"].cast(pa.timestamp("us", "UTC"), safe=False))
     if ordered:
         table = table.sort_by([("arrival", "ascending"), ("seq", "ascending")])
-    for batch in table.to_batches():
-        yield batch
+    yield from table.to_batches()
 
 
 class _BatchReader(DataSourceReader):
@@ -69,28 +83,27 @@ class _BatchReader(DataSourceReader):
         self.path, self.rows_per_split = path, rows_per_split
 
     def partitions(self):
-        return list_splits(self.path, self.rows_per_split)
+        return list_splits(list_files(self.path), self.rows_per_split)
 
     def read(self, partition: Split):
         yield from read_split(partition, ordered=False)
 
 
 class _StreamReader(DataSourceStreamReader):
-    """Offsets count splits in listing order; files added later are listed after the old ones."""
+    """Only the footers of files that a micro-batch adds are opened."""
 
     def __init__(self, path: str, rows_per_split: int):
         self.path, self.rows_per_split = path, rows_per_split
-        self._splits = list_splits(path, rows_per_split)
 
     def initialOffset(self):
-        return {"split": 0}
+        return {"files": []}
 
     def latestOffset(self):
-        self._splits = list_splits(self.path, self.rows_per_split)
-        return {"split": len(self._splits)}
+        return {"files": list_files(self.path)}
 
     def partitions(self, start, end):
-        return self._splits[start["split"] : end["split"]]
+        seen = set(start["files"])
+        return list_splits([f for f in end["files"] if f not in seen], self.rows_per_split)
 
     def read(self, partition: Split):
         yield from read_split(partition, ordered=True)
