@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.operators.scan import BUCKET, Running, neighbors, running
 
@@ -28,57 +26,39 @@ def running_top_k(
 ) -> DataFrame:
     """Add ``out``: the ``k`` largest non-null ``value`` so far per key, descending, duplicates kept.
 
-    A running top-k is not a window aggregate Spark has, and collecting the
-    frame per row would be quadratic.  The scan keeps ``k`` values per key:
-
-    1. per (key, bucket) the bucket's own top k (a window group limit, no full collect);
-    2. per key, the top k of all earlier buckets, scanned over the one-row-per-bucket summary;
-    3. per (key, bucket), a pandas scan seeded with that carry-in.
+    1. per (key, bucket) the largest values so far within the bucket;
+    2. per key, the largest of all earlier buckets, from at most ``k`` values of each;
+    3. for each row, the largest of both.
     """
     df = df.withColumn(BUCKET, bucket)
     if distinct_on:
         df = df.repartition(key, BUCKET).dropDuplicates([key, BUCKET, *distinct_on])
-    ranked = df.filter(F.col(value).isNotNull()).withColumn(
-        "__r", F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc()))
-    )
-    tops = ranked.filter(F.col("__r") <= k).groupBy(key, BUCKET).agg(F.sort_array(F.collect_list(value), False).alias("__top"))
-    # Make sure buckets whose values are all null still get a (possibly empty) carry-in.
-    buckets = df.select(key, BUCKET).distinct().join(tops, [key, BUCKET], "left")
-
-    carry_schema = T.StructType(
-        [T.StructField(key, df.schema[key].dataType), T.StructField(BUCKET, T.LongType()), T.StructField("__carry", T.ArrayType(df.schema[value].dataType))]
-    )
-
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        best: list = []
-        carries = []
-        for top in pdf["__top"]:
-            carries.append(list(best))
-            if top is not None and len(top):
-                best = sorted(best + list(top), reverse=True)[:k]
-        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "__carry": carries})
-
-    carries = buckets.groupBy(key).applyInPandas(carry, carry_schema)
-    seeded = df.join(carries, [key, BUCKET], "inner")
-
-    out_schema = T.StructType([*df.schema.fields, T.StructField(out, T.ArrayType(df.schema[value].dataType))])
-    names = [f.name for f in df.schema.fields]
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="stable")
-        carry0 = pdf["__carry"].iloc[0]
-        best = [] if carry0 is None else [int(x) for x in carry0]
-        tops = []
-        for v in pdf[value]:
-            if not pd.isna(v):
-                best = sorted(best + [int(v)], reverse=True)[:k]
-            tops.append(list(best))
-        res = pdf[names].copy()
-        res[out] = tops
-        return res
-
-    return seeded.groupBy(key, BUCKET).applyInPandas(scan, out_schema).drop(BUCKET)
+    local = _top_so_far(df, Window.partitionBy(key, BUCKET).orderBy(*order), value, k, "__top")
+
+    # Such lists only ever grow in array order, so the greatest is the last.
+    last = F.max("__top").alias("__top")
+    values = local.groupBy(key, BUCKET).agg(last).select(key, BUCKET, F.posexplode_outer("__top").alias("__place", "__value"))
+    reached = _top_so_far(values, Window.partitionBy(key).orderBy(BUCKET, "__place"), "__value", k, "__top").groupBy(key, BUCKET).agg(last)
+    before = reached.select(key, BUCKET, F.lag("__top").over(Window.partitionBy(key).orderBy(BUCKET)).alias("__before"))
+
+    both = F.concat("__top", F.coalesce("__before", F.array().cast(reached.schema["__top"].dataType)))
+    merged = local.join(before, [key, BUCKET]).withColumn(out, F.slice(F.sort_array(both, asc=False), 1, k))
+    return merged.drop(BUCKET, "__top", "__before")
+
+
+def _top_so_far(rows: DataFrame, window: WindowSpec, value: str, k: int, out: str) -> DataFrame:
+    """Add the ``k`` largest values up to each row of ``window``.
+
+    The largest is a running maximum.  Each row passes on the smaller of its value and the maximum before
+    it, and the running maximum of what is passed on is the next largest.  All steps share one sort.
+    """
+    upto, before = (window.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    rows = rows.withColumn("__v", F.col(value))
+    tops = [f"__top{i}" for i in range(k)]
+    for top in tops:
+        rows = rows.withColumn(top, F.max("__v").over(upto)).withColumn("__old", F.max("__v").over(before))
+        rows = rows.withColumn("__v", F.when(F.col("__v").isNotNull() & F.col("__old").isNotNull(), F.least("__v", "__old")))
+    return rows.withColumn(out, F.array_compact(F.array(*tops))).drop("__v", "__old", *tops)
 
 
 def previous_value(
