@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.llm.common import replacing, staged
 
@@ -25,8 +19,8 @@ def contiguous_shards(rows: DataFrame, order_by: list[str], size: Column, n_shar
     """Cut the rows, in the given order, into ``n_shards`` neighbouring runs of nearly equal total size.
 
     Adds ``shard`` (0 to n_shards - 1) and ``slot`` (the row's place in its shard, from 0, without gaps).
-    The rows are range-partitioned once and staged with their offsets inside the partition;
-    one total per partition then gives every row its global offset.  A row belongs to the shard
+    The rows are range-partitioned once and staged with their places; one total per partition then turns
+    sums inside it into global offsets, for which only sizes move.  A row belongs to the shard
     in which its middle byte falls, so a shard misses its target by one row at most.
 
     Rows with equal or null order columns keep the order in which they were read and may part at
@@ -35,35 +29,29 @@ def contiguous_shards(rows: DataFrame, order_by: list[str], size: Column, n_shar
     ``shard`` or ``slot`` are replaced.
     """
     placed = rows.select(F.struct("*").alias("row"), size.cast("long").alias("size"), F.struct(*order_by, F.monotonically_increasing_id()).alias("place"))
-    ordered = placed.repartitionByRange("place").sortWithinPartitions("place").select("row", "size")
-    schema = T.StructType([*ordered.schema.fields, *(T.StructField(name, T.LongType()) for name in ("part", "nth", "before"))])
-    parts = staged(ordered.mapInArrow(_offsets, schema), "shards")
+    ordered = placed.repartitionByRange("place").sortWithinPartitions("place")
+    # Of the new ids, the upper bits number the sorted partition and the lower ones the row in it.
+    numbered = ordered.select("row", "size", F.monotonically_increasing_id().alias("at"))
+    parts = staged(numbered, "shards").withColumn("part", F.shiftright("at", 33))
 
     totals = parts.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    totals = totals.withColumns(
-        {
-            "first_byte": F.expr("sum(bytes) OVER (ORDER BY part) - bytes"),
-            "first_row": F.expr("sum(rows) OVER (ORDER BY part) - rows"),
-            "all_bytes": F.expr("sum(bytes) OVER ()"),
-        }
+    totals = totals.select(
+        "part",
+        F.expr("sum(bytes) OVER (ORDER BY part) - bytes").alias("first_byte"),
+        F.expr("sum(rows) OVER (ORDER BY part) - rows").alias("first_row"),
+        F.expr("sum(bytes) OVER ()").alias("all_bytes"),
     ).checkpoint()  # one row for each partition
-    middle = F.col("first_byte") + F.col("before") + F.col("size") / 2
+    sizes = parts.select("part", "at", "size").join(F.broadcast(totals), "part")
+    middle = F.col("first_byte") + F.sum("size").over(Window.partitionBy("part").orderBy("at")) - F.col("size") / 2
     shard = F.least(F.floor(middle * n_shards / F.greatest("all_bytes", F.lit(1))), F.lit(n_shards - 1)).cast("int")
-    numbered = parts.join(F.broadcast(totals), "part").select("row", shard.alias("shard"), (F.col("first_row") + F.col("nth")).alias("nth"))
-    firsts = numbered.groupBy("shard").agg(F.min("nth").alias("first"))  # one row for each shard
-    return replacing(numbered.join(F.broadcast(firsts), "shard"), "row", shard=F.col("shard"), slot=F.col("nth") - F.col("first"))
-
-
-def _offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the rows of a partition and add the bytes before each."""
-    part, nth, before = TaskContext.get().partitionId(), 0, 0
-    for batch in batches:
-        sizes = batch["size"].to_numpy(zero_copy_only=False)
-        ends = before + np.cumsum(sizes, dtype=np.int64)
-        more = [np.full(len(sizes), part), np.arange(nth, nth + len(sizes)), ends - sizes]
-        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, more)], names=[*batch.schema.names, "part", "nth", "before"])
-        if len(sizes):
-            nth, before = nth + len(sizes), int(ends[-1])
+    runs = sizes.select("part", "at", "first_row", shard.alias("shard")).groupBy("part", "shard").agg(F.min("at").alias("start"), F.first("first_row").alias("first_row"))
+    nth = F.col("first_row") + F.col("start").bitwiseAND(2**33 - 1)
+    slots = runs.select("part", F.struct("start", "shard", (nth - F.min(nth).over(Window.partitionBy("shard"))).alias("slot")).alias("run"))
+    cuts = slots.groupBy("part").agg(F.collect_list("run").alias("runs")).checkpoint()  # as many runs as partitions and shards together
+
+    own = F.array_max(F.filter("runs", lambda run: run["start"] <= F.col("at")))
+    cut = parts.join(F.broadcast(cuts), "part").select("row", "at", own.alias("own"))
+    return replacing(cut, "row", shard=F.col("own")["shard"], slot=F.col("own")["slot"] + F.col("at") - F.col("own")["start"])
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
