@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.oracle import compare, duck
 from tidewater.plans import connectors, feed, words
 from tidewater.streaming import jobs
@@ -137,3 +139,16 @@ def test_latest_documents_reach_the_store_and_repeat_safely(spark, sf001):
         documents = connectors.sensor_latest_upsert(spark, sf001, client_factory=lambda: FolderStore(folder))
     stored = {key: open(os.path.join(folder, key)).read().split("\n")[1] for key in os.listdir(folder)}
     assert stored == {row.id: row.doc for row in documents.collect()}
+
+
+def test_status_board_resumes_without_counting_twice(spark, tmp_path):
+    # Made-up messages: a redelivery, a malformed line, one dated after its arrival and a late older level.
+    def deliver(*messages):
+        rows = spark.createDataFrame(messages, "topic_partition int, msg_offset long, seconds long, payload string")
+        rows.select("topic_partition", "msg_offset", F.timestamp_seconds("seconds").alias("arrival"), "payload").write.mode("append").parquet(f"{tmp_path}/sensor_feed.parquet")
+        board = jobs.sensor_status_board(spark, str(tmp_path), f"{tmp_path}/job")
+        return {row["id"]: tuple(row)[1:] for row in board.collect()}
+
+    assert deliver((0, 1, 100, "a,90,5"), (0, 2, 100, "b,95,1"), (0, 3, 100, "a,101,9"), (1, 1, 100, None)) == {"a": (1, 90, 5, 5, 5.0), "b": (1, 95, 1, 1, 1.0)}
+    assert deliver((0, 1, 100, "a,90,5"), (1, 2, 120, "a,80,8")) == {"a": (2, 90, 5, 8, 6.5), "b": (1, 95, 1, 1, 1.0)}
+    assert sorted(row["reason"] for row in spark.read.parquet(f"{tmp_path}/job/rejects").collect()) == ["dated after its arrival", "null payload"]

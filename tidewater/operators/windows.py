@@ -8,9 +8,9 @@ Windows are half-open ``[start, end)`` and aligned to the epoch.
   event, and Spark's partial aggregation shrinks the data before the shuffle.
 * Hopping windows whose slide exceeds the size (gaps between windows) drop the
   rows in the gaps and tumble by the slide.
-* Session windows are found with the bucketed scans of ``scan``: a row starts a
-  session when the previous row of its key is more than ``gap`` earlier.  A hot
-  key is thus spread over many tasks, which a plain session window is not.
+* Session windows are built inside time buckets first and joined across their
+  borders afterwards.  A hot key is thus spread over many tasks, which a plain
+  session window is not.
 * Count windows number the rows of a key with the same bucketed scan.
 """
 
@@ -19,10 +19,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Running, neighbors, number_bucket, running
+from tidewater.operators.scan import Running, number_bucket, running
 
 # Partial aggregate, then how partials merge.
 _MERGE = {"count": "sum", "sum": "sum", "max": "max", "min": "min"}
@@ -84,35 +84,34 @@ def hop_gapped_aggregate(
     return out.withColumn("window_end", F.col("window_start") + F.lit(size))
 
 
-def session_windows(
-    df: DataFrame,
-    keys: Sequence[str],
-    t: str,
-    tie: str,
-    gap: int,
-    bucket_width: int,
-    aggs: dict[str, tuple[str, Column]],
-) -> DataFrame:
+def session_windows(df: DataFrame, keys: Sequence[str], t: str, gap: int, bucket_width: int, aggs: dict[str, tuple[str, Column]]) -> DataFrame:
     """Sessions per key: rows sorted by ``t`` join one session while consecutive
     times differ by at most ``gap``.  Returns ``keys, session_start,
     session_end`` (last time + gap) and the outputs.
 
-    ``tie`` breaks equal times so the scan order is total.
+    Rows are shuffled once, on key and time bucket, and leave their bucket as aggregated
+    parts of sessions.  A whole key meets only to join these parts, of which
+    it has no more than buckets and sessions together.
     """
-    order = [F.col(t), F.col(tie)]
-    prev = neighbors(df, keys, order, number_bucket(F.col(t), bucket_width), F.col(t), lag=1)
-    starts = prev.withColumn(
-        "__start", F.when(F.col("prev_vals")[0].isNull() | (F.col(t) - F.col("prev_vals")[0] > F.lit(gap)), F.col(t))
-    ).drop("prev_vals")
-    tagged = running(
-        starts, keys, order, number_bucket(F.col(t), bucket_width), {"session_start": Running("last", F.col("__start"))}
-    )
-    return tagged.groupBy(*keys, "session_start").agg(
-        (F.max(t) + F.lit(gap)).alias("session_end"),
-        *[_agg(kind, col).alias(name) for name, (kind, col) in aggs.items()],
+    rows = df.withColumn("__bucket", number_bucket(F.col(t), bucket_width))
+    parts = _session_starts(rows, [*keys, "__bucket"], F.col(t), F.col(t), gap, "__part")
+    parts = parts.groupBy(*keys, "__bucket", "__part").agg(F.max(t).alias("__last"), *[_agg(kind, col).alias(name) for name, (kind, col) in aggs.items()])
+    joined = _session_starts(parts, keys, F.col("__part"), F.col("__last"), gap, "session_start")
+    return joined.groupBy(*keys, "session_start").agg(
+        (F.max("__last") + F.lit(gap)).alias("session_end"),
+        *[_agg(_MERGE[kind], F.col(name)).alias(name) for name, (kind, _) in aggs.items()],
     )
 
 
+def _session_starts(df: DataFrame, keys: Sequence[str], first: Column, last: Column, gap: int, name: str) -> DataFrame:
+    """Add the start of the session of each row, which itself reaches from ``first`` to ``last``."""
+    order = Window.partitionBy(*keys).orderBy(first)
+    before = F.lag(last).over(order)
+    starts = df.withColumn("__start", F.when(before.isNull() | (first - before > F.lit(gap)), first))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.withColumn(name, F.last("__start", ignorenulls=True).over(so_far)).drop("__start")
+
+
 def count_windows(
     df: DataFrame,
     keys: Sequence[str],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.ranking import top_n
 from tidewater.operators.scan import Running, number_bucket, running
 from tidewater.operators.windows import sliding_aggregate
+from tidewater.session import job_folder
 from tidewater.sources.tables import behavior_log, read_table
 
 SEQ_BUCKET = 100_000
@@ -102,6 +103,44 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def ad_click_fraud(spark: SparkSession, data_dir: str, folder: str | None = None, most_clicks: int = 10) -> DataFrame:
+    """Daily clicks per ad, with and without the users who clicked it more than ``most_clicks`` times that day.
+
+    Those users are written with their number of clicks to the table ``alerts`` under ``folder``.  Clicks are counted per
+    user first, so an ad with very many clicks is spread over its users.
+    """
+    folder = folder or job_folder(spark, "ad_click_fraud")
+    day = F.col("ts") - F.pmod("ts", F.lit(86_400))
+    clicks = read_table(spark, data_dir, "ad_clicks", ["user_id", "ad_id", "ts"])
+    counted = clicks.groupBy(day.alias("day_start"), "ad_id", "user_id").agg(F.count(F.lit(1)).alias("clicks")).checkpoint()
+    flagged = F.col("clicks") > most_clicks
+    counted.filter(flagged).write.parquet(f"{folder}/alerts")
+    return counted.groupBy("day_start", "ad_id").agg(
+        F.sum("clicks").alias("clicks"),
+        F.count_if(flagged).alias("flagged_users"),
+        F.sum(F.when(flagged, 0).otherwise(F.col("clicks"))).alias("valid_clicks"),
+    )
+
+
+def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: how many users viewed it, then put it in the cart, then bought it, in the order of ``(ts, seq)``.
+
+    A user's first view and last purchase bound the search, so the earliest cart row after the view decides both later
+    stages.  Minima and maxima ignore repeated rows and are combined before the shuffle.
+    """
+    at = F.struct("ts", "seq")
+    rows = behavior_log(spark, data_dir, ["item_id", "user_id", "behavior", "ts", "seq"])
+    bounds = rows.filter(F.col("behavior").isin("pv", "buy")).groupBy("item_id", "user_id").agg(
+        F.min(F.when(F.col("behavior") == "pv", at)).alias("viewed"), F.max(F.when(F.col("behavior") == "buy", at)).alias("bought")
+    ).filter(F.col("viewed").isNotNull())
+    carts = rows.filter(F.col("behavior") == "cart").select("item_id", "user_id", at.alias("cart"))
+    carted = carts.join(bounds.select("item_id", "user_id", "viewed"), ["item_id", "user_id"]).filter(F.col("cart") > F.col("viewed"))
+    carted = carted.groupBy("item_id", "user_id").agg(F.min("cart").alias("carted"))
+    return bounds.join(carted, ["item_id", "user_id"], "left").groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count("carted").alias("carters"), F.count_if(F.col("bought") > F.col("carted")).alias("buyers")
+    )
+
+
 _PV = "WITH pv AS (SELECT * FROM behavior_log WHERE behavior = 'pv')\n"
 
 PAGE_VIEW_COUNT_SQL = _PV + "SELECT COUNT(DISTINCT seq) AS pv FROM pv"
@@ -122,3 +161,16 @@ WHERE rnk <= 3"""
 MARKETING_CHANNEL_BEHAVIOR_COUNTS_SQL = "SELECT channel, behavior, COUNT(*) AS cnt FROM marketing_events GROUP BY 1, 2"
 MARKETING_BEHAVIOR_COUNTS_SQL = "SELECT behavior, COUNT(*) AS cnt FROM marketing_events GROUP BY 1"
 AD_CLICKS_BY_PROVINCE_SQL = "SELECT province, ad_id, COUNT(*) AS cnt FROM ad_clicks GROUP BY 1, 2"
+AD_CLICK_FRAUD_SQL = """
+WITH u AS (SELECT ts - ts % 86400 AS day_start, ad_id, user_id, COUNT(*) AS n FROM ad_clicks GROUP BY ALL)
+SELECT day_start, ad_id, CAST(SUM(n) AS BIGINT) AS clicks, COUNT(*) FILTER (n > 10) AS flagged_users,
+       CAST(COALESCE(SUM(n) FILTER (n <= 10), 0) AS BIGINT) AS valid_clicks
+FROM u GROUP BY ALL"""
+ITEM_FUNNEL_SQL = """
+SELECT p.item_id, COUNT(DISTINCT p.user_id) AS viewers, COUNT(DISTINCT c.user_id) AS carters, COUNT(DISTINCT b.user_id) AS buyers
+FROM behavior_log p
+LEFT JOIN behavior_log c ON c.behavior = 'cart' AND c.item_id = p.item_id AND c.user_id = p.user_id
+     AND (c.ts > p.ts OR c.ts = p.ts AND c.seq > p.seq)
+LEFT JOIN behavior_log b ON b.behavior = 'buy' AND b.item_id = c.item_id AND b.user_id = c.user_id
+     AND (b.ts > c.ts OR b.ts = c.ts AND b.seq > c.seq)
+WHERE p.behavior = 'pv' GROUP BY 1"""

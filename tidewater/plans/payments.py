@@ -65,6 +65,17 @@ def pay_receipt_interval_join(spark: SparkSession, data_dir: str, bound: int = 5
     return out.select("tx_id", "order_id", "pay_time", "receipt_time", "pay_channel")
 
 
+def order_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order: when it was created and paid, its distinct transactions, and how many have a receipt."""
+    events = read_table(spark, data_dir, "order_events", ["order_id", "event_type", "event_time"])
+    first = {name: F.min(F.when(F.col("event_type") == kind, F.col("event_time"))).alias(name) for name, kind in (("created_time", "create"), ("paid_time", "pay"))}
+    times = events.groupBy("order_id").agg(*first.values())
+    confirmed = receipts(spark, data_dir).select("tx_id", F.lit(1).alias("receipt")).distinct()
+    paid = payments(spark, data_dir).select("order_id", "tx_id").distinct().join(confirmed, "tx_id", "left")
+    counted = paid.groupBy("order_id").agg(F.count("tx_id").alias("payments"), F.count("receipt").alias("confirmed"))
+    return times.join(counted, "order_id", "left").fillna(0, ["payments", "confirmed"])
+
+
 _SIDES = """
 WITH RECURSIVE p AS (SELECT tx_id, 'pay' AS side, order_id, NULL::VARCHAR AS pay_channel, event_time FROM order_events
            WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> ''),
@@ -95,3 +106,9 @@ PAY_RECEIPT_INTERVAL_JOIN_SQL = """
 SELECT p.tx_id, p.order_id, p.event_time AS pay_time, r.event_time AS receipt_time, r.pay_channel
 FROM order_events p JOIN tx_receipts r ON p.tx_id = r.tx_id
 WHERE p.event_type = 'pay' AND p.tx_id <> '' AND r.event_time BETWEEN p.event_time - 5 AND p.event_time + 5"""
+
+ORDER_TRACKING_SQL = """
+SELECT order_id, MIN(event_time) FILTER (event_type = 'create') AS created_time, MIN(event_time) FILTER (event_type = 'pay') AS paid_time,
+       COUNT(DISTINCT tx_id) FILTER (event_type = 'pay' AND tx_id <> '') AS payments,
+       COUNT(DISTINCT tx_id) FILTER (event_type = 'pay' AND tx_id <> '' AND tx_id IN (SELECT tx_id FROM tx_receipts WHERE tx_id IS NOT NULL)) AS confirmed
+FROM order_events GROUP BY order_id"""

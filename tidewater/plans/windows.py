@@ -43,7 +43,7 @@ def slide_event(spark: SparkSession, data_dir: str, size: int = 6, slide: int =
 def session_event(spark: SparkSession, data_dir: str, gap: int = 5, bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Reading count per sensor session (readings at most ``gap`` seconds apart join one session)."""
     df = distinct_readings(spark, data_dir, ("id", "ts", "seq"))
-    out = session_windows(df, ["id"], "ts", "seq", gap, bucket_seconds, {"cnt": ("count", F.lit(1))})
+    out = session_windows(df, ["id"], "ts", gap, bucket_seconds, {"cnt": ("count", F.lit(1))})
     return out.select("id", "session_start", "session_end", "cnt")
 
 
@@ -85,7 +85,7 @@ def sql_hop_gapped(spark: SparkSession, data_dir: str, size: int = 2, slide: int
 def sql_session(spark: SparkSession, data_dir: str, gap: int = 2, bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Sum of ``vc`` per sensor session with a ``gap``-second gap, with bounds."""
     df = distinct_readings(spark, data_dir, ("id", "ts", "vc", "seq"))
-    out = session_windows(df, ["id"], "ts", "seq", gap, bucket_seconds, {"vc_sum": _sum_vc()})
+    out = session_windows(df, ["id"], "ts", gap, bucket_seconds, {"vc_sum": _sum_vc()})
     return out.select("id", F.col("session_start").alias("window_start"), F.col("session_end").alias("window_end"), "vc_sum")
 
 

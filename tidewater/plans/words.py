@@ -77,9 +77,8 @@ def slide_processing(spark: SparkSession, data_dir: str, size: int = 6, slide: i
 
 def session_processing(spark: SparkSession, data_dir: str, gap: int = 5, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per word, one count per wall-clock session: occurrences at most ``gap`` seconds apart."""
-    t = tokens(spark, data_dir, ("line_id", "arrival")).withColumn("__us", F.unix_micros("arrival"))
-    t = t.withColumn("__tie", F.struct("line_id", "pos"))
-    out = session_windows(t, ["word"], "__us", "__tie", gap * 1_000_000, bucket_seconds * 1_000_000, {"cnt": ("count", F.lit(1))})
+    t = tokens(spark, data_dir, ("arrival",)).withColumn("__us", F.unix_micros("arrival"))
+    out = session_windows(t, ["word"], "__us", gap * 1_000_000, bucket_seconds * 1_000_000, {"cnt": ("count", F.lit(1))})
     return out.select(
         "word", F.timestamp_micros("session_start").alias("session_start"), F.timestamp_micros("session_end").alias("session_end"), "cnt"
     )

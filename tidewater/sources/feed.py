@@ -43,8 +43,14 @@ def classify_feed(feed: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
-class MalformedMessage(ValueError):
-    pass
+def reject_reason(payload: Column) -> Column:
+    """Why a malformed payload was rejected."""
+    return (
+        F.when(payload.isNull(), F.lit("null payload"))
+        .when(payload == "", F.lit("empty payload"))
+        .when(~payload.rlike(PAYLOAD_PATTERN), F.lit("not three fields id,ts,vc"))
+        .otherwise(F.lit("number out of range"))
+    )
 
 
 def parse_feed(feed: DataFrame, fail_on_malformed: bool = False, distinct: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -65,11 +71,5 @@ def parse_feed(feed: DataFrame, fail_on_malformed: bool = False, distinct: bool
         readings = checked.select(*MESSAGE_KEY, "id", "ts", "vc")
     else:
         readings = c.filter("valid").select(*MESSAGE_KEY, "id", "ts", "vc")
-    reason = (
-        F.when(F.col("payload").isNull(), F.lit("null payload"))
-        .when(F.col("payload") == "", F.lit("empty payload"))
-        .when(~F.col("payload").rlike(PAYLOAD_PATTERN), F.lit("not three fields id,ts,vc"))
-        .otherwise(F.lit("number out of range"))
-    )
-    rejects = c.filter(~F.col("valid")).select(*MESSAGE_KEY, "payload", reason.alias("reason"))
+    rejects = c.filter(~F.col("valid")).select(*MESSAGE_KEY, "payload", reject_reason(F.col("payload")).alias("reason"))
     return readings, rejects

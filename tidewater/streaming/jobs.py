@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.encode import csv_message
 from tidewater.functions.text import explode_tokens
 from tidewater.session import job_folder
-from tidewater.sources.feed import MESSAGE_KEY, classify_feed
+from tidewater.sources.feed import MESSAGE_KEY, classify_feed, reject_reason
 from tidewater.streaming.runner import run_available_now, stream_table
 
 VALID_BEHAVIORS = ["pv", "cart", "fav", "buy"]
@@ -80,6 +81,38 @@ def sensor_topic_filter_copy(
     return spark.read.parquet(f"{folder}/sink")
 
 
+def sensor_status_board(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = None) -> DataFrame:
+    """Each sensor's latest, highest and mean level from the raw feed, kept current with every micro-batch.
+
+    A message counts if it is well formed and not dated after its arrival; all others go to ``rejects`` under
+    ``folder`` with payload and reason.  Totals live in the streaming state.  A micro-batch writes only the sensors that it
+    changed, under its own number, so a replayed one replaces itself; the board is the newest row of each sensor.
+    """
+    folder = folder or job_folder(spark, "sensor_status_board")
+    feed = stream_table(spark, data_dir, "sensor_feed", [*MESSAGE_KEY, "arrival", "payload"], trigger_files)
+    messages = classify_feed(feed.dropDuplicates(MESSAGE_KEY), distinct=False)
+    counts = F.col("valid") & (F.col("ts") <= F.floor(F.unix_micros("arrival") / 1_000_000))
+    newest = F.struct("ts", "arrival", *MESSAGE_KEY)
+    board = messages.filter(counts).groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("vc", newest).alias("last_vc"),
+        F.max("vc").alias("max_vc"),
+        F.avg("vc").alias("avg_vc"),
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/board/batch_id={batch_id}")
+
+    reason = F.when(F.col("valid"), "dated after its arrival").otherwise(reject_reason(F.col("payload")))
+    rejects = messages.filter(~counts).select(*MESSAGE_KEY, "payload", reason.alias("reason"))
+    run_available_now(rejects.writeStream.format("parquet").option("path", f"{folder}/rejects").option("checkpointLocation", f"{folder}/rejects-checkpoint"))
+    run_available_now(board.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(publish))
+    changes = spark.read.schema(T.StructType([*board.schema.fields, T.StructField("batch_id", T.LongType())])).option("basePath", f"{folder}/board").parquet(f"{folder}/board")
+    latest = changes.groupBy("id").agg(F.max_by(F.struct(*board.columns[1:]), "batch_id").alias("row"))
+    return latest.select("id", "row.*")
+
+
 def behavior_log_ingest(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = None) -> DataFrame:
     """Load the raw clickstream into a day-partitioned table without duplicates.
 
@@ -125,3 +158,13 @@ BEHAVIOR_LOG_INGEST_SQL = """
 SELECT DISTINCT ON (seq) seq, user_id, item_id, category_id, behavior, ts,
        strftime(make_timestamp(ts * 1000000), '%Y-%m-%d') AS day
 FROM behavior_log WHERE behavior IN ('pv', 'cart', 'fav', 'buy')"""
+
+SENSOR_STATUS_BOARD_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM sensor_feed),
+f AS (SELECT *, regexp_extract(payload, '^([^,]+),(-?[0-9]+),(-?[0-9]+)\z', ['id', 'ts', 'vc']) AS x FROM d
+      WHERE regexp_matches(payload, '^([^,]+),(-?[0-9]+),(-?[0-9]+)\z')),
+m AS (SELECT x.id AS id, TRY_CAST(x.ts AS BIGINT) AS ts, TRY_CAST(x.vc AS INTEGER) AS vc, arrival, topic_partition, msg_offset FROM f),
+v AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY ts DESC, arrival DESC, topic_partition DESC, msg_offset DESC) AS rn
+      FROM m WHERE vc IS NOT NULL AND ts <= floor(epoch_us(arrival) / 1000000))
+SELECT id, COUNT(*) AS readings, MAX(ts) AS last_ts, MAX(vc) FILTER (rn = 1) AS last_vc, MAX(vc) AS max_vc, AVG(vc) AS avg_vc
+FROM v GROUP BY id"""
