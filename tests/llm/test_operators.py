@@ -270,6 +270,33 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {p: found.get(p, p) for p in prints} == label
 
 
+def test_links_are_resolved_like_a_browser_does(spark):
+    page = "http://X.org/a/b/page.html?q=1"
+    targets = {
+        "next.html": "http://x.org/a/b/next.html",
+        "../c": "http://x.org/a/c",
+        "../../../up/./": "http://x.org/up/",
+        "..": "http://x.org/a/",
+        "?id=3&amp;p=http://z": "http://x.org/a/b/page.html?id=3&p=http://z",
+        "go?u=http://z/../y": "http://x.org/a/b/go?u=http://z/../y",
+        "/r?a=1&#38;b=2#top": "http://x.org/r?a=1&b=2",
+        "//y.org": "http://y.org/",
+        "https://y.org/p/../q": "http://y.org/q",
+        "mailto:someone": None,
+    }
+    pages = spark.createDataFrame([(page, f'<link rel="canonical" href="{target}">') for target in targets], "url string, html string")
+    assert sorted(row["target"] for row in url_filter.page_links(pages).collect()) == sorted(filter(None, targets.values()))
+
+
+def test_blocks_reach_aliases_over_relative_links(spark):
+    urls = {1: "http://x.org/a/page", 2: "http://x.org/a/bad?x=1&y=2", 3: "http://x.org/other"}
+    html = {1: '<link rel="canonical" href="bad?x=1&amp;y=2">', 3: '<meta http-equiv="refresh" content="0; url=a/page">'}
+    pages = spark.createDataFrame([(i, url, html.get(i)) for i, url in urls.items()], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("x.org", "/a/bad", "block")], "host string, path string, verdict string")
+    rows = url_filter.judge_urls(pages, rules, url_filter.page_links(pages)).collect()
+    assert {row["page_id"]: row["verdict"] for row in rows} == {1: "block", 2: "block", 3: "block"}
+
+
 def test_repeated_lines_go_and_short_ones_stay(spark):
     # Made-up lines: a long passage in two lines, a greeting and a document of its own.
     long = [" ".join(f"{k}{i}" for i in range(30)) for k in "ab"]

@@ -29,19 +29,43 @@ def path_of(url: Column) -> Column:
 def address_of(url: Column) -> Column:
     """What two spellings of one address share: host, path and query, without scheme and fragment."""
     rest = F.regexp_extract(url, "://[^/?#]*([^#]*)", 1)
-    return F.concat(host_of(url), F.when(rest == "", "/").otherwise(rest))
+    return F.concat(host_of(url), F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest)))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The absolute address that a link target means on the page at ``url``; null if it has none, like ``mailto:`` links."""
+    path = path_of(url)
+    page = F.concat(F.lit("http://"), host_of(url))
+    relative = (
+        F.when(target.startswith("/"), F.concat(page, target))
+        .when(target.startswith("?"), F.concat(page, path, target))
+        .when(target.startswith("#"), url)
+        .otherwise(F.concat(page, F.lit("/"), F.regexp_extract(path, "^/(.*/)?", 1), target))
+    )
+    absolute = F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
+    absolute = absolute.when(~target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") & (host_of(url) != ""), relative)
+    return F.concat(F.lit("http://"), host_of(absolute), _without_dots(path_of(absolute)), F.regexp_extract(absolute, r"://[^?#]*(\?[^#]*)?", 1))
+
+
+def _without_dots(path: Column) -> Column:
+    """Apply the ``.`` and ``..`` steps of a path."""
+    steps = F.split(path, "/")
+    steps = F.when(F.element_at(steps, -1).isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+    walk = lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), walk), "/"))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """The edges ``(url, target)`` that pages declare in canonical-link and refresh tags.
 
-    Targets that start with neither a scheme nor a slash are left out, and so are null pages.
+    Relative targets are resolved against the page's own address.  Null pages and targets without a host are left out.
     """
     tags = F.regexp_extract_all("html", F.lit(r"(?i)(<link\b[^>]*\bcanonical\b[^>]*>|<meta\b[^>]*\brefresh\b[^>]*>)"))
     declared = pages.where(F.col("html").rlike(r"(?i)\b(canonical|refresh)\b")).select("url", F.explode(tags).alias("tag"))
     target = F.regexp_extract("tag", r"""(?i)\b(?:href|url)\s*=\s*["']?([^"'>\s]+)""", 1)
-    absolute = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), target)).otherwise(target)
-    return declared.select("url", absolute.alias("target")).where(F.col("target").contains("://"))
+    plain = F.regexp_replace(target, "(?i)&(amp|#0*38|#x0*26);", "&")
+    return declared.select("url", plain.alias("target")).where("target <> ''").select("url", resolved(F.col("target"), F.col("url")).alias("target")).where("target IS NOT NULL")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
