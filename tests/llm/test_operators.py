@@ -307,6 +307,44 @@ def test_repeated_lines_go_and_short_ones_stay(spark):
     assert texts[2][span["start"] : span["end"]] == f"{long[0]}\n\n{long[1].upper()}"
 
 
+def test_repeated_passages_go_wherever_lines_break(spark):
+    # Made-up words: a passage that other documents break into lines differently, or hold inside a line.
+    words = [f"w{i}" for i in range(90)]
+    passage = " ".join(words)
+    texts = {
+        1: f"intro {passage} outro",
+        2: f"own start\n{' '.join(words[:30])}\n{' '.join(words[30:55])}\n{' '.join(words[55:])} own end",
+        3: f"before {' '.join(words[20:70])} after",
+        4: f"ahead {' '.join(words[20:69])} after",
+        5: " ".join(["again"] * 200),
+    }
+    rows = by_id(lines.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    left = {i: row["text"].split() for i, row in rows.items()}
+    assert left == {1: texts[1].split(), 2: "own start own end".split(), 3: ["before", "after"], 4: texts[4].split(), 5: ["again"] * 50}
+    assert [texts[3][s["start"] : s["end"]] for s in rows[3]["removed"]] == [" ".join(words[20:70])]
+
+
+def test_repeated_passages_equal_brute_force(spark, texts):
+    least = 12
+    seen, lined, expected = {}, {}, {}
+    for i, text in enumerate(texts):
+        words, marked = (text or "").casefold().split(), set()
+        for at in range(len(words) - least + 1):
+            doc, first = seen.setdefault(tuple(words[at : at + least]), (i, at))
+            marked |= set(range(max(at, first + least) if doc == i else at, at + least)) if (doc, first) != (i, at) else set()
+        at = 0
+        for line in (text or "").split("\n"):
+            own = tuple(line.casefold().split())
+            if own and lined.setdefault(own, (i, at)) != (i, at):
+                marked |= set(range(at, at + len(own)))
+            at += len(own)
+        runs = re.finditer("1+", "".join("01"[n in marked] for n in range(len(words))))
+        gone = {n for run in runs if run.end() - run.start() >= least for n in range(*run.span())}
+        expected[i] = [word for n, word in enumerate((text or "").split()) if n not in gone]
+    rows = by_id(lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), least))
+    assert {i: (row["text"] or "").split() for i, row in rows.items()} == expected
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, docs, empty, tmp_path):
     spark.createDataFrame([(1, "some passage of no document")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for rows, filled in ((docs, True), (empty, False)):
