@@ -270,6 +270,17 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {p: found.get(p, p) for p in prints} == label
 
 
+def test_a_large_group_is_ranked_in_several_tasks(spark):
+    groups = spark.range(1000).selectExpr("7L AS component", "id AS doc_id", "named_struct('a', id, 'b', id) AS key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = simhash.ranked_members(groups)
+        assert ranked.select(F.spark_partition_id()).distinct().count() > 1
+        assert [row["doc_id"] for row in ranked.where("first").collect()] == [0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_links_are_resolved_like_a_browser_does(spark):
     page = "http://X.org/a/b/page.html?q=1"
     targets = {

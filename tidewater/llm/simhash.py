@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,17 +119,24 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     return marked.join(named, "fingerprint").select("doc_id", "key", "fingerprint", "component", "component_id")
 
 
+def ranked_members(groups: DataFrame) -> DataFrame:
+    """Each document of the groups once, with its number of rows ``n`` and whether it is the ``first`` of its component.
+
+    The first ones are found before the join, which can thus split a large group over many tasks.
+    """
+    rows = groups.groupBy("component", "doc_id", "key").agg(F.count("*").alias("n")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    least = rows.groupBy("component").agg(F.min(order).alias("least")).checkpoint()
+    return rows.join(least, "component").select("doc_id", "key", "n", (order == F.col("least")).alias("first")).checkpoint()
+
+
 def keep_one_of_each(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest doc_id, with the input's columns.
 
     Ids and content keys of the others decide what goes, so texts move only if those are too many to
     broadcast.  Of repeated rows one stays; a document without an id stays only if its group has none with one.
     """
-    groups = near_duplicates(docs, radius)
-    rows = groups.groupBy("component", "doc_id", "key").agg(F.count("*").alias("n"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-    ranked = rows.select("doc_id", "key", "n", (order == F.min(order).over(Window.partitionBy("component"))).alias("first")).checkpoint()
-
+    ranked = ranked_members(near_duplicates(docs, radius))
     packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), content_key(F.col("text")).alias("content"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("content") == F.col("key"))
     repeated = broadcast_if_small(ranked.where("first AND n > 1"))
