@@ -94,6 +94,17 @@ def test_catalog_and_upsert_and_file_sink(spark, sf001):
     assert len(lines) == kept.count() and all(line.value.count("|") == 2 for line in lines)
 
 
+def test_catalog_table_is_read_whatever_views_are_called_like_it(spark, sf001):
+    con = duck(sf001)
+    spark.range(3).createOrReplaceTempView("sensor")
+    for _ in range(2):
+        for job, sql in ((connectors.sensor_file_table, connectors.SENSOR_FILE_TABLE_SQL), (connectors.catalog_table_query, connectors.CATALOG_TABLE_QUERY_SQL)):
+            ok, msg = compare(job(spark, sf001), con, sql)
+            assert ok, msg
+    assert spark.table("sensor").count() == 3
+    spark.catalog.dropTempView("sensor")
+
+
 def test_replayable_source_reads_a_new_file_once_wherever_it_sorts(spark):
     from tidewater.sources.replay import SCHEMA, SensorReadingsSource
 
