@@ -106,6 +106,13 @@ def test_mix_follows_targets(docs, texts):
     assert copies == +Counter({row["doc_id"]: row["copies"] for row in rows})
 
 
+def test_sources_that_fill_up_together_share_the_whole_budget(spark):
+    for sizes in ({"a": 500, "b": 200}, {"a": 50, "b": 20, "c": 10}, {"a": 100, "b": 100, "c": 100, "d": 100}):
+        rows = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+        assert {row["source"]: row["target"] for row in rows} == pytest.approx(shares(sizes))
+        assert sum(row["target"] for row in rows) == pytest.approx(1.5 * sum(sizes.values()))
+
+
 def test_chat_round_trip_with_control_strings(spark):
     # Made-up turns with control strings, odd numbers and missing values.
     said = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>\\", None, "\\\\<", "a\nb<\\|im_sep|>"]

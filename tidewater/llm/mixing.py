@@ -31,7 +31,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget:
     from_here = Window.orderBy("full_at", F.col("source").asc_nulls_last()).rowsBetween(0, Window.unboundedFollowing)
     left = F.sum("source_size").over(everywhere) * F.lit(budget) - F.sum("cap").over(everywhere) + F.sum("cap").over(from_here)
     levels = full.withColumn("level", left / F.sum("weight").over(from_here))
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everywhere)["level"]
+    # Of sources that are full at the same level, the first sees all of them and has the greatest level.
+    level = -F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", (-F.col("level")).alias("below")))).over(everywhere)["below"]
     return levels.select("source", "source_size", F.least("cap", F.col("weight") * F.coalesce(level, F.lit(float("inf")))).alias("target"))
 
 

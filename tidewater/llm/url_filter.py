@@ -27,9 +27,9 @@ def path_of(url: Column) -> Column:
 
 
 def address_of(url: Column) -> Column:
-    """What two spellings of one address share: host, path and query, without scheme and fragment."""
+    """What two spellings of one address share: host, path and query, without scheme and fragment; null without ``://``."""
     rest = F.regexp_extract(url, "://[^/?#]*([^#]*)", 1)
-    return F.concat(host_of(url), F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest)))
+    return F.when(url.contains("://"), F.concat(host_of(url), F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest))))
 
 
 def resolved(target: Column, url: Column) -> Column:
@@ -53,7 +53,8 @@ def _without_dots(path: Column) -> Column:
     steps = F.when(F.element_at(steps, -1).isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
     up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
     walk = lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
-    return F.concat(F.lit("/"), F.array_join(F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), walk), "/"))
+    walked = F.concat(F.lit("/"), F.array_join(F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), walk), "/"))
+    return F.when(path.contains("/.") | ~path.startswith("/"), walked).otherwise(path)
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     blocks any of its aliases.  A URL that a rule allows stays allowed whatever its aliases are.
     All other URLs are allowed.
 
-    A null URL or one without a scheme has an empty host and path.  Repeated rows are judged alike; input
+    A null URL or one without a scheme has an empty host and path and no aliases.  Repeated rows are judged alike; input
     columns with the names of added ones are replaced.  Empty tables of pages, rules or links are fine.
     """
     parsed = pages.select(F.struct("*").alias("row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), address_of(F.col("url")).alias("address"))
@@ -95,14 +96,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the deciding rule as ``fit``.  Rules are matched once for each host, then narrowed down by path."""
+    labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1  # a longer end of a host fits no rule
     parts = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+    suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(labels))), lambda n: F.array_join(F.slice(parts, -n, n), "."))
     hosts = urls.select("host").distinct().select("host", F.explode(suffixes).alias("suffix"))
     rule = F.concat("host", "path")
     listed = rules.select(F.col("host").alias("suffix"), F.struct(F.length(rule).alias("length"), (F.col("verdict") == "allow").alias("allows"), rule.alias("rule"), "path", "verdict").alias("fit"))
     fitting = hosts.join(listed, "suffix").groupBy("host").agg(F.collect_list("fit").alias("fits")).checkpoint()
     fit = F.array_max(F.filter("fits", lambda f: F.col("path").startswith(f["path"])))
-    return urls.join(broadcast_if_small(fitting), "host", "left").withColumn("fit", fit).drop("fits")
+    return urls.join(broadcast_if_small(fitting, elements="fits"), "host", "left").withColumn("fit", fit).drop("fits")
 
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
