@@ -76,7 +76,7 @@ def _sliding_counted(spark, data_dir, size, slide, delay, lateness):
     return df.withColumn("__lo", lo).withColumn("__hi", hi)
 
 
-def _sliding_counts(df, slide):
+def sliding_counts(df, slide):
     # Rows that count in the same run of windows are counted together before the
     # run is copied into its windows.
     runs = df.filter(F.col("__lo") <= F.col("__hi")).groupBy("id", "__lo", "__hi").agg(F.count(F.lit(1)).alias("__n"))
@@ -86,7 +86,7 @@ def _sliding_counts(df, slide):
 
 def late_sliding_count(spark: SparkSession, data_dir: str, size: int = 30, slide: int = 5, delay: int = 2, lateness: int = 5) -> DataFrame:
     """Per sensor final counts (on time plus late) in sliding windows with allowed lateness."""
-    return _sliding_counts(_sliding_counted(spark, data_dir, size, slide, delay, lateness), slide)
+    return sliding_counts(_sliding_counted(spark, data_dir, size, slide, delay, lateness), slide)
 
 
 def late_sliding_dropped(spark: SparkSession, data_dir: str, size: int = 30, slide: int = 5, delay: int = 2, lateness: int = 5) -> DataFrame:
@@ -97,7 +97,7 @@ def late_sliding_dropped(spark: SparkSession, data_dir: str, size: int = 30, sli
 
 def window_top_n_late(spark: SparkSession, data_dir: str, size: int = 30, slide: int = 5, delay: int = 2, lateness: int = 5, n: int = 3) -> DataFrame:
     """Top ``n`` ids per sliding window by final count, where late revisions replace earlier counts."""
-    counts = _sliding_counts(_sliding_counted(spark, data_dir, size, slide, delay, lateness), slide).withColumnRenamed("cnt", "ct")
+    counts = sliding_counts(_sliding_counted(spark, data_dir, size, slide, delay, lateness), slide).withColumnRenamed("cnt", "ct")
     return top_n(counts, ["window_end"], [F.col("ct").desc(), F.col("id").asc()], n).select("window_end", "id", "ct", "rnk")
 
 

@@ -16,27 +16,34 @@ from tidewater.sources.tables import read_table
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = read_table(spark, data_dir, "order_events", ["order_id", "event_type", "tx_id", "event_time"])
-    return df.filter((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
+    return payment_rows(read_table(spark, data_dir, "order_events", ["order_id", "event_type", "tx_id", "event_time"]))
+
+
+def payment_rows(events: DataFrame) -> DataFrame:
+    return events.filter((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
         "tx_id", "order_id", "event_time"
     )
 
 
 def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = read_table(spark, data_dir, "tx_receipts", ["tx_id", "pay_channel", "event_time"])
-    return df.filter(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+    return receipt_rows(read_table(spark, data_dir, "tx_receipts", ["tx_id", "pay_channel", "event_time"]))
+
+
+def receipt_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select("tx_id", "pay_channel", "event_time")
+
+
+def halves(paid: DataFrame, received: DataFrame) -> DataFrame:
+    """Payments and receipts in one table, told apart by ``side``."""
+    p = paid.select("tx_id", F.lit("pay").alias("side"), "order_id", F.lit(None).cast("string").alias("pay_channel"), "event_time")
+    r = received.select("tx_id", F.lit("receipt").alias("side"), F.lit(None).cast("long").alias("order_id"), "pay_channel", "event_time")
+    return p.unionByName(r)
 
 
 def _reconciled(spark, data_dir):
-    p = payments(spark, data_dir).select(
-        "tx_id", F.lit("pay").alias("side"), "order_id", F.lit(None).cast("string").alias("pay_channel"), "event_time"
-    )
-    r = receipts(spark, data_dir).select(
-        "tx_id", F.lit("receipt").alias("side"), F.lit(None).cast("long").alias("order_id"), "pay_channel", "event_time"
-    )
     # At equal times payments come first, then by order id; receipts tie-break on channel.
     order = ["event_time", F.when(F.col("side") == "pay", 0).otherwise(1), "order_id", "pay_channel"]
-    return reconcile(p.unionByName(r), "tx_id", order, "side")
+    return reconcile(halves(payments(spark, data_dir), receipts(spark, data_dir)), "tx_id", order, "side")
 
 
 def order_receipt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
