@@ -10,7 +10,7 @@ from tests.brute import rising_alarms
 from tidewater.functions.text import explode_tokens
 from tidewater.plans import control, sensors
 from tidewater.sources.feed import parse_feed
-from tidewater.streaming import jobs
+from tidewater.streaming import sensors as live
 
 START = datetime(2026, 3, 2, 8)
 READINGS = "id string, ts long, vc int, arrival timestamp, seq long"
@@ -62,6 +62,6 @@ def test_alarms_do_not_depend_on_the_batch_size(spark, tmp_path, batch):
 def test_older_readings_count_after_a_restart(spark, tmp_path):
     write_readings(spark, tmp_path, [("s", 9000 + i, i, i) for i in range(5)])
     folder = f"{tmp_path}/job"
-    assert jobs.resumable_count(spark, str(tmp_path), folder).first()["cnt"] == 5
+    assert live.resumable_count(spark, str(tmp_path), folder).first()["cnt"] == 5
     write_readings(spark, tmp_path, [("s", i, i, 10 + i) for i in range(7)] + [("s", 9001, 1, 1)])
-    assert jobs.resumable_count(spark, str(tmp_path), folder).first()["cnt"] == 12
+    assert live.resumable_count(spark, str(tmp_path), folder).first()["cnt"] == 12

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import compare, duck
 from tidewater.plans import connectors, feed, words
 from tidewater.streaming import jobs
+from tidewater.streaming import sensors as live
 
 
 def _folder():
@@ -25,9 +26,9 @@ def test_word_count_stream_equals_batch_and_survives_restart(spark, sf001):
 
 def test_resumable_count_restart_counts_once(spark, sf001):
     folder = _folder()
-    jobs.resumable_count(spark, sf001, folder=folder)
-    out = jobs.resumable_count(spark, sf001, folder=folder)
-    ok, msg = compare(out, duck(sf001), jobs.RESUMABLE_COUNT_SQL)
+    live.resumable_count(spark, sf001, folder=folder)
+    out = live.resumable_count(spark, sf001, folder=folder)
+    ok, msg = compare(out, duck(sf001), live.RESUMABLE_COUNT_SQL)
     assert ok, msg
 
 
@@ -59,7 +60,7 @@ def test_replayable_source_batch_and_stream(spark, sf001):
     assert ok, msg
     assert batch.rdd.getNumPartitions() > 1
     folder = _folder()
-    stream = spark.readStream.format(SensorReadingsSource.name()).option("rowsPerSplit", 97).load(
+    stream = spark.readStream.format(SensorReadingsSource.name()).option("rowsPerSplit", 97).option("log", f"{folder}/log").load(
         table_path(sf001, "sensor_readings")
     )
     # A second run resumes after the committed offset and adds nothing.
@@ -116,7 +117,7 @@ def test_replayable_source_reads_a_new_file_once_wherever_it_sorts(spark):
         rows.coalesce(1).write.parquet(f"{folder}/in/{name}")
 
     def run():
-        stream = spark.readStream.format(SensorReadingsSource.name()).option("rowsPerSplit", 2).load(f"{folder}/in")
+        stream = spark.readStream.format(SensorReadingsSource.name()).option("rowsPerSplit", 2).option("log", f"{folder}/log").load(f"{folder}/in")
         writer = stream.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ck")
         assert writer.trigger(availableNow=True).start().awaitTermination(300)
         return spark.read.schema(SCHEMA).parquet(f"{folder}/out").selectExpr("seq", "unix_seconds(arrival) AS at").orderBy("seq").collect()

@@ -5,6 +5,8 @@
   many (key, bucket) groups instead of one.
 * ``reconcile``: pairs rows of two sides per key in time order, where a new
   row consumes the waiting row of the other side or replaces its own side's.
+* ``with_value_in_force``: adds the latest value of a small control table to each row, without
+  shuffling the rows.
 * ``left_join_changelog``: the retract changelog of an eager left join.
 """
 
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.scan import Running, running, time_bucket
+
 
 def interval_join(
     left: DataFrame,
@@ -72,6 +76,36 @@ def reconcile(events: DataFrame, key: str, order: Sequence[Column | str], side:
     )
 
 
+def with_value_in_force(rows: DataFrame, time: str, control: DataFrame, order: str, value: str, max_broadcast: int = 100_000) -> DataFrame:
+    """Add ``value``: that of the last row of ``control`` up to each row's ``time``, by ``(time, order)``; null before the first.
+
+    Both tables have the timestamp ``time``.  Control rows become time ranges without overlap.  The ranges go to every task,
+    filed under about a thousand equal slices of their span, so that a row searches those of one slice only.
+    A control table of more than ``max_broadcast`` rows is merged into the rows instead and carried along by a running scan.
+    """
+    at = F.unix_micros(time)
+    extent = control.agg(F.count(F.lit(1)), F.min(at), F.max(at)).first()
+    count, start, end = extent
+    if count > max_broadcast:
+        return _value_carried_along(rows, time, control, order, value)
+    width = ((end or 0) - (start or 0)) // 1000 + 1
+    piece = lambda us: F.floor((us - F.lit(start or 0)) / F.lit(width)).cast("long")
+    last = ((end or 0) - (start or 0)) // width
+    latest = control.groupBy(at.alias("__from")).agg(F.max_by(F.struct(value), order).alias("__value"))
+    ranges = latest.withColumn("__to", F.lead("__from").over(Window.orderBy("__from")))  # at most max_broadcast rows
+    upto = F.coalesce(piece(F.col("__to") - 1), F.lit(last))
+    filed = ranges.select("__from", "__to", "__value", F.explode(F.sequence(piece(F.col("__from")), upto)).alias("__piece"))
+    held = (F.least(piece(at), F.lit(last)) == F.col("__piece")) & (at >= F.col("__from")) & (F.col("__to").isNull() | (at < F.col("__to")))
+    return rows.join(F.broadcast(filed), held, "left").withColumn(value, F.col("__value")[value]).drop("__from", "__to", "__value", "__piece")
+
+
+def _value_carried_along(rows: DataFrame, time: str, control: DataFrame, order: str, value: str) -> DataFrame:
+    given = control.select(time, F.lit(0).alias("__kind"), F.col(order).alias("__tie"), F.struct(value).alias("__value"), F.lit(None).cast(rows.schema).alias("__row"))
+    asked = rows.select(time, F.lit(1).alias("__kind"), F.lit(None).cast(control.schema[order].dataType).alias("__tie"), F.lit(None).cast(given.schema["__value"].dataType).alias("__value"), F.struct("*").alias("__row"))
+    merged = running(given.unionByName(asked), [], [time, "__kind", "__tie"], time_bucket(F.col(time), 1), {"__cur": Running("last", F.col("__value"))})
+    return merged.filter("__kind = 1").select("__row.*", F.col("__cur")[value].alias(value))
+
+
 def left_join_changelog(
     left: DataFrame, right: DataFrame, key: str, time: str, left_cols: Sequence[str], right_cols: Sequence[str]
 ) -> DataFrame:

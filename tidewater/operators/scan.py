@@ -16,7 +16,8 @@ The bucket width bounds the work of a task, so it is a parameter of every
 operator built on these helpers.
 
 With no key the same scheme gives a global prefix (for example the watermark,
-the largest event time among all earlier arrivals).
+the largest event time among all earlier arrivals).  Its buckets are as many as the table is
+long, so step 3 then works in levels: buckets inside groups of neighbouring ones, and the groups.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "__bucket"
+GROUP = "__group"
+#: Neighbouring buckets of a global prefix that one task puts in order.
+GROUP_BUCKETS = 1_000
 
 
 @dataclass(frozen=True)
@@ -102,16 +106,40 @@ def _combine(r: Running, pre: Column, loc: Column) -> Column:
     if k == "sum":
         return F.when(pre.isNull(), loc).when(loc.isNull(), pre).otherwise(pre + loc)
     if k == "count":
-        return F.coalesce(pre, F.lit(0)) + loc
+        return F.coalesce(pre, F.lit(0)) + F.coalesce(loc, F.lit(0))
     if k == "max":
         return F.greatest(pre, loc)
     if k == "min":
         return F.least(pre, loc)
-    if k == "first":
-        out = F.coalesce(pre, loc)
-    else:
-        out = F.coalesce(loc, pre)
-    return out if r.ignore_nulls else out.getField("v")
+    return F.coalesce(pre, loc) if k == "first" else F.coalesce(loc, pre)
+
+
+def _bucket_total(r: Running, value: Column) -> Column:
+    """The aggregate over all rows of a bucket, for the kinds that need no order."""
+    return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[r.kind](value)
+
+
+def _joined_totals(r: Running, total: Column) -> Column:
+    """The aggregate over neighbouring buckets from their totals."""
+    if r.kind in ("first", "last"):
+        pick = F.min_by if r.kind == "first" else F.max_by
+        return pick(total, F.when(total.isNotNull(), F.col(BUCKET)))
+    return (F.sum if r.kind == "count" else {"sum": F.sum, "max": F.max, "min": F.min}[r.kind])(total)
+
+
+def _prefixes(totals: DataFrame, keys: list[str], outputs: dict[str, Running]) -> DataFrame:
+    """``(*keys, BUCKET, __pre_<name>)``: for each bucket the aggregate over the key's earlier buckets."""
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    if keys:
+        w = before(Window.partitionBy(*keys).orderBy(BUCKET))
+        return totals.select(*keys, BUCKET, *[_prefix(r, F.col(f"__tot_{n}"), w).alias(f"__pre_{n}") for n, r in outputs.items()])
+    totals = totals.withColumn(GROUP, number_bucket(F.col(BUCKET), GROUP_BUCKETS))
+    inner = before(Window.partitionBy(GROUP).orderBy(BUCKET))
+    inside = totals.select(GROUP, BUCKET, *[_prefix(r, F.col(f"__tot_{n}"), inner).alias(f"__in_{n}") for n, r in outputs.items()])
+    groups = totals.groupBy(GROUP).agg(*[_joined_totals(r, F.col(f"__tot_{n}")).alias(f"__tot_{n}") for n, r in outputs.items()])
+    outer = before(Window.orderBy(GROUP))  # one row for each thousand buckets
+    earlier = groups.select(GROUP, *[_prefix(r, F.col(f"__tot_{n}"), outer).alias(f"__out_{n}") for n, r in outputs.items()])
+    return inside.join(earlier, GROUP).select(BUCKET, *[_combine(r, F.col(f"__out_{n}"), F.col(f"__in_{n}")).alias(f"__pre_{n}") for n, r in outputs.items()])
 
 
 def _frame(r: Running, part: list[str], order: Sequence[Column | str], w):
@@ -128,10 +156,23 @@ def _prepare(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_on: Se
     if distinct_on:
         # Copies of a row fall in the same (key, bucket), so removing them after the
         # exchange on (key, bucket) costs no second shuffle.
+        for name in part:
+            df = df.filter(F.col(name).isNotNull())
         df = df.repartition(*part).dropDuplicates([*part, *distinct_on])
     return df
 
 
+def _summed_up(df: DataFrame, part: list[str], totals: list[Column], distinct_on: Sequence[str] | None) -> DataFrame:
+    """One row of ``totals`` for each bucket of prepared rows.
+
+    Where these were shuffled to remove copies, the summary asks for the same columns as the rows themselves: Spark then
+    sees one exchange and reuses it instead of reading and shuffling the table twice.
+    """
+    if not distinct_on:
+        return df.groupBy(*part).agg(*totals)
+    return df.groupBy(*part).agg(*totals, F.max(F.xxhash64(*df.columns)).alias("__all")).where("__all IS NOT NULL").drop("__all")
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -147,25 +188,29 @@ def running(
     repeat those columns (whole-row copies) before the scan.
     """
     keys = list(keys)
-    df = _prepare(df, keys, bucket, distinct_on)
     part = [*keys, BUCKET]
+    given = df.withColumn(BUCKET, bucket)
+    df = _prepare(df, keys, bucket, distinct_on)
     w = Window.partitionBy(*part).orderBy(*order)
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    if any(r.kind in ("first", "last") for r in outputs.values()):
+        w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marked = df.select("*", *[_over(r, _wrapped(r), w_all).alias(f"__tot_{n}") for n, r in outputs.items()])
+        totals = _summed_up(marked, part, [F.first(f"__tot_{n}").alias(f"__tot_{n}") for n in outputs], distinct_on)
+    else:
+        parts = [_bucket_total(r, r.value).alias(f"__tot_{n}") for n, r in outputs.items()]
+        # Copies change no maximum and no minimum, so totals of these are combined before any shuffle.
+        free = all(r.kind in ("max", "min") for r in outputs.values())
+        totals = _summed_up(given, part, parts, None) if free else _summed_up(df, part, parts, distinct_on)
+
     for name, r in outputs.items():
-        v = _wrapped(r)
-        frame = _frame(r, part, order, w)
-        df = df.withColumn(f"__loc_{name}", _over(r, v, frame)).withColumn(f"__tot_{name}", _over(r, v, w_all))
-
-    summary = df.groupBy(*part).agg(*[F.first(f"__tot_{n}").alias(f"__tot_{n}") for n in outputs])
-    ws = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        *[F.col(c).alias(f"__s{i}") for i, c in enumerate(part)],
-        *[_prefix(r, F.col(f"__tot_{n}"), ws).alias(f"__pre_{n}") for n, r in outputs.items()],
-    )
+        df = df.withColumn(f"__loc_{name}", _over(r, _wrapped(r), _frame(r, part, order, w)))
+    summary = _prefixes(totals, keys, outputs).withColumnsRenamed({c: f"__s{i}" for i, c in enumerate(part)})
     cond = [F.col(c) == F.col(f"__s{i}") for i, c in enumerate(part)]
-    out = df.drop(*[f"__tot_{n}" for n in outputs]).join(summary, cond, "inner")
+    out = df.join(summary, cond, "inner")
     for name, r in outputs.items():
-        out = out.withColumn(name, _combine(r, F.col(f"__pre_{name}"), F.col(f"__loc_{name}")))
+        both = _combine(r, F.col(f"__pre_{name}"), F.col(f"__loc_{name}"))
+        out = out.withColumn(name, both if r.ignore_nulls or r.kind not in ("first", "last") else both.getField("v"))
     drop = [f"__s{i}" for i in range(len(part))]
     drop += [f"__pre_{n}" for n in outputs] + [f"__loc_{n}" for n in outputs] + [BUCKET]
     return out.drop(*drop)
@@ -209,7 +254,7 @@ def neighbors(
         aggs.append(F.collect_list(F.when(F.col("__rn") > F.col("__cnt") - lag, F.struct("__rn", "__v"))).alias("__tail"))
     if not aggs:
         raise ValueError("ask for lead or lag")
-    summary = df.groupBy(*part).agg(*aggs)
+    summary = _summed_up(df, part, aggs, distinct_on)
     wk = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET)
     cols = [F.col(c).alias(f"__s{i}") for i, c in enumerate(part)]
     if lead:

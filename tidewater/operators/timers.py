@@ -21,17 +21,27 @@ from pyspark.sql import types as T
 from tidewater.operators.scan import Running, neighbors, running, time_bucket
 
 BUCKET_SECONDS = 60
+TICKS_PER_CHUNK = 10_000
 
 
-def heartbeats(df: DataFrame, key: str, clock: str, period_ms: int) -> DataFrame:
-    """Rows ``key, tick`` with ticks at ``first + k * period`` (k >= 1) up to the latest clock of ``df``."""
-    first = df.groupBy(key).agg(F.min(clock).alias("__a0"))
-    horizon = df.agg(F.max(clock).alias("__h"))
+def heartbeats(df: DataFrame, key: str, clock: str, period_ms: int, chunk: int = TICKS_PER_CHUNK) -> DataFrame:
+    """Rows ``key, tick`` with ticks at ``first + k * period`` (k >= 1) up to the latest clock of ``df``.
+
+    Each key's ticks are dealt out to tasks in chunks, so neither a task nor an array grows with the time span.
+    """
+    first = df.groupBy(key).agg(F.min(F.unix_micros(clock)).alias("__a0"))
+    horizon = df.agg(F.max(F.unix_micros(clock)).alias("__h"))
     # The horizon is a single row, so broadcasting it is bounded.
-    step = F.expr(f"INTERVAL {period_ms} MILLISECONDS")
-    start = F.col("__a0") + step
-    ticks = first.crossJoin(F.broadcast(horizon)).filter(start <= F.col("__h"))
-    return ticks.select(key, F.explode(F.sequence(start, F.col("__h"), step)).alias("tick"))
+    ticks = F.floor((F.col("__h") - F.col("__a0")) / (period_ms * 1000))
+    counted = first.crossJoin(F.broadcast(horizon)).select(key, "__a0", ticks.alias("__n")).filter("__n > 0")
+    # Chunks are numbered in two steps as well: a thousand of them, then each one.
+    block = chunk * 1000
+    blocks = counted.select("*", F.explode(F.sequence(F.lit(1), "__n", F.lit(block))).alias("__from"))
+    upto = lambda size: F.least("__n", F.col("__from") + (size - 1))
+    chunks = blocks.select(key, "__a0", "__n", F.explode(F.sequence("__from", upto(block), F.lit(chunk))).alias("__from")).repartition(key, "__from")
+    return chunks.select(key, "__a0", F.explode(F.sequence("__from", upto(chunk))).alias("__k")).select(
+        key, F.timestamp_micros(F.col("__a0") + F.col("__k") * (period_ms * 1000)).alias("tick")
+    )
 
 
 def _alarm_scan(hold_us: int):

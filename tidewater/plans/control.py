@@ -3,39 +3,30 @@ stream, the parsed message feed, and timers on the readings' clocks."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidewater.operators.scan import Running, running, time_bucket
+from tidewater.operators.joins import with_value_in_force
 from tidewater.operators.timers import heartbeats, rising_alarms
 from tidewater.plans.feed import parse_records
 from tidewater.plans.sensors import distinct_readings
 from tidewater.sources.tables import read_table, sensor_readings
 
-CONTROL_BUCKET_SECONDS = 1
+def switched(readings: DataFrame, control: DataFrame) -> DataFrame:
+    """``(seq, id, branch)``: each reading routed by the control value in force at its arrival."""
+    now = with_value_in_force(readings, "arrival", control, "seq", "setting")
+    branch = F.when(F.col("setting") == "1", "logic_1").when(F.col("setting") == "2", "logic_2").otherwise("default")
+    return now.select("seq", "id", branch.alias("branch"))
 
 
-def broadcast_switch(spark: SparkSession, data_dir: str, bucket_seconds: int = CONTROL_BUCKET_SECONDS) -> DataFrame:
+def broadcast_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each reading by the latest control value at its arrival: ``logic_1``, ``logic_2`` or ``default``.
 
-    The control rows are merged into the reading stream and each reading takes
-    the last control setting before it (an as-of join done as a global running
-    "last" over arrival order), so the plan does not depend on the control
-    stream staying small.  At equal arrival the control row comes first.
+    The control values are broadcast as time ranges, so readings are not moved to find theirs.
+    At equal arrival the control row comes first.
     """
-    readings = distinct_readings(spark, data_dir, ("id", "arrival", "seq")).select(
-        "seq", "id", "arrival", F.lit(1).alias("__kind"), F.lit(None).cast("struct<s:string>").alias("__setting")
-    )
-    control = read_table(spark, data_dir, "control_values", ["seq", "arrival", "setting"]).select(
-        "seq", F.lit(None).cast("string").alias("id"), "arrival", F.lit(0).alias("__kind"), F.struct(F.col("setting").alias("s")).alias("__setting")
-    )
-    merged = control.unionByName(readings)
-    out = running(merged, [], ["arrival", "__kind", "seq"], time_bucket(F.col("arrival"), bucket_seconds), {"cur": Running("last", F.col("__setting"))})
-    s = F.col("cur.s")
-    branch = F.when(s == "1", "logic_1").when(s == "2", "logic_2").otherwise("default")
-    return out.filter(F.col("__kind") == 1).select("seq", "id", branch.alias("branch"))
+    control = read_table(spark, data_dir, "control_values", ["seq", "arrival", "setting"])
+    return switched(distinct_readings(spark, data_dir, ("id", "arrival", "seq")), control)
 
 
 def connect_co_map(spark: SparkSession, data_dir: str) -> DataFrame:

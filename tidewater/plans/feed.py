@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.encode import csv_message, json_message
+from tidewater.session import job_folder
+from tidewater.sinks.stores import write_messages
 from tidewater.sources.feed import parse_feed
 from tidewater.sources.tables import read_table
 
@@ -36,10 +38,17 @@ def sensor_csv_rows(spark: SparkSession, data_dir: str, sensor: str = "sensor_1"
     return readings.filter(F.col("id") == F.lit(sensor))
 
 
-def sensor_topic_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well-formed message re-encoded as a compact JSON object ``{"id","ts","vc"}``."""
-    readings, _ = parse_feed(feed(spark, data_dir))
-    return readings.select("topic_partition", "msg_offset", json_message("id", "ts", "vc").alias("message"))
+def sensor_topic_to_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish each well-formed message as a compact JSON object ``{"id","ts","vc"}`` and set the malformed ones aside.
+
+    ``folder`` gets the messages under ``topic`` and the others, with payload and reason, under ``rejects``.
+    """
+    folder = folder or job_folder(spark, "sensor_topic_to_json")
+    readings, rejects = parse_feed(feed(spark, data_dir))
+    messages = readings.select("topic_partition", "msg_offset", json_message("id", "ts", "vc").alias("message"))
+    write_messages(messages, f"{folder}/topic")
+    rejects.write.parquet(f"{folder}/rejects")
+    return messages
 
 
 def sensor_topic_filter_rows(spark: SparkSession, data_dir: str, sensor: str = "sensor_1") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.lateness import DROPPED, LATE, ON_TIME, counted_window_ends, lateness_class, with_watermark_column
 from tidewater.operators.ranking import top_n
+from tidewater.operators.scan import Running, running, time_bucket
 from tidewater.sources.tables import sensor_readings
 
 WATERMARK_BUCKET_SECONDS = 1
@@ -48,20 +49,17 @@ def late_allowed(spark: SparkSession, data_dir: str, size: int = 5, delay: int =
     arrival order, adds one revised firing with the count so far.  Dropped
     readings change nothing.
     """
-    df = _tumbling_classes(spark, data_dir, size, delay, lateness).filter(F.col("cls") != DROPPED)
-    per_window = df.groupBy("id", "window_start", "window_end").agg(
-        F.count(F.when(F.col("cls") == ON_TIME, 1)).alias("n0"),
-        F.array_sort(F.collect_list(F.when(F.col("cls") == LATE, F.struct("arrival", "seq")))).alias("lates"),
+    df = _tumbling_classes(spark, data_dir, size, delay, lateness)
+    window = ["id", "window_start", "window_end"]
+    first = df.filter(F.col("cls") == ON_TIME).groupBy(*window).agg(F.count(F.lit(1)).alias("n0"))
+    # Late readings of a window are numbered across arrival buckets, however many there are.
+    late = running(df.filter(F.col("cls") == LATE), window, ["arrival", "seq"], time_bucket(F.col("arrival"), 1), {"nth": Running("count", F.lit(1))})
+    revised = late.join(first, window, "left").select(
+        *window,
+        (F.col("nth") - F.when(F.col("n0").isNull(), 1).otherwise(0)).cast("int").alias("firing"),
+        (F.coalesce("n0", F.lit(0)) + F.col("nth")).alias("cnt"),
     )
-    first = per_window.filter(F.col("n0") > 0).select(
-        "id", "window_start", "window_end", F.lit(0).alias("firing"), F.col("n0").alias("cnt")
-    )
-    revised = per_window.select("id", "window_start", "window_end", "n0", F.posexplode("lates").alias("j", "late")).select(
-        "id", "window_start", "window_end",
-        (F.col("j") + F.when(F.col("n0") > 0, 1).otherwise(0)).cast("int").alias("firing"),
-        (F.col("n0") + F.col("j") + 1).alias("cnt"),
-    )
-    return first.unionByName(revised)
+    return first.select(*window, F.lit(0).alias("firing"), F.col("n0").alias("cnt")).unionByName(revised)
 
 
 def late_side_output(spark: SparkSession, data_dir: str, size: int = 5, delay: int = 2, lateness: int = 3) -> DataFrame:

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from tidewater.operators.rolling import previous_value, running_top_k
 from tidewater.operators.scan import Running, number_bucket, running, time_bucket
 from tidewater.operators.windows import count_windows
+from tidewater.session import job_folder
 from tidewater.sources.tables import sensor_readings
 
 BUCKET_SECONDS = 60
 ARRIVAL_ORDER = ["arrival", "seq"]
 EVENT_ORDER = ["ts", "seq"]
+LEVEL_COLUMNS = ["id", "vc", "arrival", "seq"]
 
 
 def _arrival_bucket(bucket_seconds: int):
@@ -35,13 +37,14 @@ def distinct_readings(spark: SparkSession, data_dir: str, columns=("id", "ts", "
 
 
 def _scan(spark, data_dir, outputs, order=ARRIVAL_ORDER, bucket=None, bucket_seconds=BUCKET_SECONDS, columns=None):
+    # ``columns`` names what the job uses: all of it moves through one shuffle.
     df = sensor_readings(spark, data_dir, columns or ["id", "ts", "vc", "arrival", "seq"])
     return running(df, ["id"], order, bucket if bucket is not None else _arrival_bucket(bucket_seconds), outputs, distinct_on=["seq"])
 
 
 def rolling_sum(spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Running sum of ``vc`` per sensor in arrival order, one row per reading."""
-    out = _scan(spark, data_dir, {"vc_sum": Running("sum", F.col("vc").cast("long"))}, bucket_seconds=bucket_seconds)
+    out = _scan(spark, data_dir, {"vc_sum": Running("sum", F.col("vc").cast("long"))}, bucket_seconds=bucket_seconds, columns=LEVEL_COLUMNS)
     return out.select("seq", "id", "vc_sum")
 
 
@@ -102,6 +105,7 @@ def retract_changelog(spark: SparkSession, data_dir: str, bucket_seconds: int =
             "before": Running("count", F.lit(1), inclusive=False),
         },
         bucket_seconds=bucket_seconds,
+        columns=LEVEL_COLUMNS,
     )
     changes = F.when(
         F.col("before") == 0,
@@ -119,7 +123,7 @@ def over_rows(spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET_S
     """``SUM(vc) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING)``."""
     out = _scan(
         spark, data_dir, {"vc_sum": Running("sum", F.col("vc").cast("long"))},
-        order=EVENT_ORDER, bucket=number_bucket(F.col("ts"), bucket_seconds),
+        order=EVENT_ORDER, bucket=number_bucket(F.col("ts"), bucket_seconds), columns=["id", "ts", "vc", "seq"],
     )
     return out.select("seq", "id", "ts", "vc", "vc_sum")
 
@@ -128,7 +132,7 @@ def over_range(spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET_
     """``SUM(vc) OVER (PARTITION BY id ORDER BY ts)``: equal ``ts`` share one sum (RANGE frame)."""
     out = _scan(
         spark, data_dir, {"vc_sum": Running("sum", F.col("vc").cast("long"), peers=True)},
-        order=EVENT_ORDER, bucket=number_bucket(F.col("ts"), bucket_seconds),
+        order=EVENT_ORDER, bucket=number_bucket(F.col("ts"), bucket_seconds), columns=["id", "ts", "vc", "seq"],
     )
     return out.select("seq", "id", "ts", "vc", "vc_sum")
 
@@ -139,6 +143,7 @@ def running_avg(spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET
         spark, data_dir,
         {"s": Running("sum", F.col("vc").cast("long")), "n": Running("count", F.col("vc"))},
         bucket_seconds=bucket_seconds,
+        columns=LEVEL_COLUMNS,
     )
     return out.select("seq", "id", F.when(F.col("n") > 0, F.col("s") / F.col("n")).cast("double").alias("vc_avg"))
 
@@ -202,10 +207,16 @@ def tag_side_output(df: DataFrame, predicate, main: str = "main", side: str = "s
     return df.withColumn("output", F.explode(tags))
 
 
-def side_output(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
-    """Main output of every reading plus a side copy of readings with ``vc > threshold``."""
+def side_output(spark: SparkSession, data_dir: str, threshold: int = 5, folder: str | None = None) -> DataFrame:
+    """Write every reading to the main output and those with ``vc > threshold`` to the side output too; return both.
+
+    The outputs are tables of their own, ``output=main`` and ``output=side`` under ``folder``.
+    """
+    folder = folder or job_folder(spark, "side_output")
     df = distinct_readings(spark, data_dir, ("id", "vc", "seq"))
-    return tag_side_output(df, F.coalesce(F.col("vc") > threshold, F.lit(False))).select("seq", "output", "id", "vc")
+    tagged = tag_side_output(df, F.coalesce(F.col("vc") > threshold, F.lit(False)))
+    tagged.write.partitionBy("output").parquet(folder)
+    return spark.read.schema(tagged.schema).parquet(folder).select("seq", "output", "id", "vc")
 
 
 def event_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:

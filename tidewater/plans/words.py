@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import explode_tokens
 from tidewater.operators.scan import Running, running, time_bucket
 from tidewater.operators.windows import session_windows, sliding_aggregate
-from tidewater.sources.tables import word_lines
+from tidewater.session import job_folder
+from tidewater.sources.tables import text_lines, word_lines
 
 BUCKET_SECONDS = 60
 
@@ -39,6 +40,13 @@ def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_words(tokens(spark, data_dir, ()))
 
 
+def count_text_files(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Count the words of all text files of a folder and write the counts as a table at the path ``table``."""
+    table = table or job_folder(spark, "word_counts")
+    count_words(explode_tokens(text_lines(spark, folder), "line")).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def word_count_running(spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """For every token occurrence in arrival order, its word's count so far.
 

@@ -4,19 +4,21 @@ It is a Python data source: Spark asks it for input partitions and reads each
 on an executor.  A split is one Parquet row group, optionally cut further into
 slices of ``rowsPerSplit`` rows, so the work spreads with the data.
 
-As a stream, the offset names the files handed out so far; a micro-batch reads
-the files that its end offset adds, each split in ``(arrival, seq)`` order.  A restart
-thus resumes with the files not yet committed, wherever their names sort, and a full run yields
+As a stream it needs a ``log`` folder of its own in shared storage.  There it notes new files in numbered
+entries, and the offset is the number of the last entry, however many files there are.  A micro-batch reads the files of
+the entries that its end offset adds, each split in ``(arrival, seq)`` order.  A restart
+thus resumes with the entries not yet committed, wherever file names sort, and a full run yields
 every stored row exactly once.  Files must not change once they are listed.  The path may be local or
 on any shared store that Arrow can open, such as ``hdfs://`` or ``s3://``.
 
     spark.dataSource.register(SensorReadingsSource)
     spark.read.format("sensor_readings_replay").load(path)
-    spark.readStream.format("sensor_readings_replay").option("rowsPerSplit", 100000).load(path)
+    spark.readStream.format("sensor_readings_replay").option("log", log).load(path)
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,21 +91,50 @@ class _BatchReader(DataSourceReader):
         yield from read_split(partition, ordered=False)
 
 
+class FileLog:
+    """Numbered entries, each with the files found since the one before it."""
+
+    def __init__(self, folder: str):
+        from pyarrow import fs
+
+        self.store, self.folder = fs.FileSystem.from_uri(folder)
+        self.store.create_dir(self.folder)
+        names = (info.base_name for info in self.store.get_file_info(fs.FileSelector(self.folder)))
+        self.last = max((int(name) for name in names if name.isdigit()), default=0)
+        self.known = {file for entry in range(1, self.last + 1) for file in self.files(entry)}
+
+    def files(self, entry: int) -> list[str]:
+        with self.store.open_input_stream(f"{self.folder}/{entry}") as stream:
+            return json.loads(stream.read())
+
+    def add(self, files: list[str]) -> int:
+        """The last entry's number after noting the files that are not known yet."""
+        new = [file for file in files if file not in self.known]
+        if new:
+            with self.store.open_output_stream(f"{self.folder}/.{self.last + 1}") as stream:
+                stream.write(json.dumps(new).encode())
+            self.store.move(f"{self.folder}/.{self.last + 1}", f"{self.folder}/{self.last + 1}")
+            self.last += 1
+            self.known.update(new)
+        return self.last
+
+
 class _StreamReader(DataSourceStreamReader):
     """Only the footers of files that a micro-batch adds are opened."""
 
-    def __init__(self, path: str, rows_per_split: int):
-        self.path, self.rows_per_split = path, rows_per_split
+    def __init__(self, path: str, rows_per_split: int, log: str | None):
+        if not log:
+            raise ValueError("a stream needs the option 'log', a shared folder of its own")
+        self.path, self.rows_per_split, self.log = path, rows_per_split, FileLog(log)
 
     def initialOffset(self):
-        return {"files": []}
+        return {"entry": 0}
 
     def latestOffset(self):
-        return {"files": list_files(self.path)}
+        return {"entry": self.log.add(list_files(self.path))}
 
     def partitions(self, start, end):
-        seen = set(start["files"])
-        return list_splits([f for f in end["files"] if f not in seen], self.rows_per_split)
+        return [split for entry in range(start["entry"], end["entry"]) for split in list_splits(self.log.files(entry + 1), self.rows_per_split)]
 
     def read(self, partition: Split):
         yield from read_split(partition, ordered=True)
@@ -127,4 +158,4 @@ class SensorReadingsSource(DataSource):
         return _BatchReader(self._path(), int(self.options.get("rowsPerSplit", 0)))
 
     def streamReader(self, schema):
-        return _StreamReader(self._path(), int(self.options.get("rowsPerSplit", 0)))
+        return _StreamReader(self._path(), int(self.options.get("rowsPerSplit", 0)), self.options.get("log"))

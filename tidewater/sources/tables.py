@@ -34,3 +34,8 @@ def behavior_log(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
 def word_lines(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Text lines ``line_id, file_path, line_no, line, arrival``."""
     return read_table(spark, data_dir, "word_lines", columns)
+
+
+def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files at or below ``folder`` as column ``line``; large files are read in parts."""
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")

@@ -11,14 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.functions.encode import csv_message
 from tidewater.functions.text import explode_tokens
+from tidewater.operators.ranges import seen_with, unseen
+from tidewater.plans.control import switched
 from tidewater.session import job_folder
-from tidewater.sources.feed import MESSAGE_KEY, classify_feed, reject_reason
+from tidewater.sources.feed import MESSAGE_KEY, classify_feed, parse_feed, reject_reason
+from tidewater.sources.tables import read_table
 from tidewater.streaming.runner import run_available_now, stream_table
+from tidewater.streaming.tables import StateTable
+from tidewater.streaming.timers import clocked, silent_sessions
 
+FEED = "topic_partition int, msg_offset long, arrival timestamp, payload string"
+CLICKS = "user_id long, item_id long, category_id int, behavior string, ts long, seq long"
+SEEN_MESSAGES = "topic_partition int, block long, first long, last long"
 VALID_BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
 
@@ -40,77 +48,81 @@ def word_count_stream(spark: SparkSession, data_dir: str, folder: str | None = N
     return spark.read.parquet(out)
 
 
-def resumable_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Readings per sensor, counted once per ``seq`` across restarts.
-
-    Every ``seq`` seen stays in the streaming state, because a reading may arrive
-    in a later run however old it is: a watermark would drop it.  The sink
-    overwrites the full table of counts each micro-batch.
-    """
-    folder = folder or job_folder(spark, "resumable_count")
-    readings = stream_table(spark, data_dir, "sensor_readings", ["id", "seq"])
-    distinct = readings.dropDuplicates(["seq"])
-    counts = distinct.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
-    out = f"{folder}/counts"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(publish)
-    run_available_now(writer)
-    return spark.read.parquet(out)
-
-
 def sensor_topic_filter_copy(
-    spark: SparkSession, data_dir: str, folder: str | None = None, sensor: str = "sensor_1"
+    spark: SparkSession, data_dir: str, folder: str | None = None, sensor: str = "sensor_1", trigger_files: int | None = None
 ) -> DataFrame:
     """Continuous copy of one sensor's well-formed messages, re-encoded as ``id,ts,vc``.
 
-    The sink here is a file sink (exactly once through its commit log); a
-    message-queue sink takes the same ``topic_partition, msg_offset,
-    message`` rows.  A message delivered twice is copied once, however late the
-    second delivery is.  Malformed messages are left out.
+    The copies go to ``sink`` under ``folder``, malformed messages with payload and reason to ``rejects``.  Offsets seen are kept as
+    ranges, so a message delivered twice is copied once, however late the second delivery is.
     """
     folder = folder or job_folder(spark, "sensor_topic_filter_copy")
-    feed = stream_table(spark, data_dir, "sensor_feed", ["topic_partition", "msg_offset", "payload"])
-    parsed = classify_feed(feed, distinct=False)
-    kept = parsed.filter(F.col("valid") & (F.col("id") == F.lit(sensor))).dropDuplicates(MESSAGE_KEY).select(
-        *MESSAGE_KEY, csv_message("id", "ts", "vc").alias("message")
-    )
-    run_available_now(kept.writeStream.format("parquet").option("path", f"{folder}/sink").option("checkpointLocation", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/sink")
+    seen = StateTable(spark, f"{folder}/seen", SEEN_MESSAGES)
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        new = _new_messages(batch, seen, batch_id)
+        readings, rejects = parse_feed(new, distinct=False)
+        copies = readings.filter(F.col("id") == F.lit(sensor)).select(*MESSAGE_KEY, csv_message("id", "ts", "vc").alias("message"))
+        copies.write.mode("overwrite").parquet(f"{folder}/sink/batch_id={batch_id}")
+        rejects.write.mode("overwrite").parquet(f"{folder}/rejects/batch_id={batch_id}")
+        new.unpersist()
+
+    feed = stream_table(spark, data_dir, "sensor_feed", [*MESSAGE_KEY, "payload"], trigger_files, FEED)
+    run_available_now(feed.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(copy))
+    return spark.read.parquet(f"{folder}/sink").select(*MESSAGE_KEY, "message")
+
+
+def _new_messages(batch: DataFrame, seen: StateTable, batch_id: int) -> DataFrame:
+    """The messages that no earlier batch had, each once; notes them as seen."""
+    new = unseen(batch, MESSAGE_KEY[:1], MESSAGE_KEY[1], seen.before(batch_id)).persist()
+    seen.replace(seen_with(seen.before(batch_id), new, MESSAGE_KEY[:1], MESSAGE_KEY[1]), batch_id)
+    return new
 
 
 def sensor_status_board(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = None) -> DataFrame:
     """Each sensor's latest, highest and mean level from the raw feed, kept current with every micro-batch.
 
     A message counts if it is well formed and not dated after its arrival; all others go to ``rejects`` under
-    ``folder`` with payload and reason.  Totals live in the streaming state.  A micro-batch writes only the sensors that it
-    changed, under its own number, so a replayed one replaces itself; the board is the newest row of each sensor.
+    ``folder`` with payload and reason.  The board has one row for each sensor; a micro-batch adds its own totals to it.
     """
     folder = folder or job_folder(spark, "sensor_status_board")
-    feed = stream_table(spark, data_dir, "sensor_feed", [*MESSAGE_KEY, "arrival", "payload"], trigger_files)
-    messages = classify_feed(feed.dropDuplicates(MESSAGE_KEY), distinct=False)
-    counts = F.col("valid") & (F.col("ts") <= F.floor(F.unix_micros("arrival") / 1_000_000))
-    newest = F.struct("ts", "arrival", *MESSAGE_KEY)
-    board = messages.filter(counts).groupBy("id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max("ts").alias("last_ts"),
-        F.max_by("vc", newest).alias("last_vc"),
-        F.max("vc").alias("max_vc"),
-        F.avg("vc").alias("avg_vc"),
-    )
+    seen = StateTable(spark, f"{folder}/seen", SEEN_MESSAGES)
+    board = StateTable(spark, f"{folder}/board", "id string, readings long, newest struct<ts: long, arrival: timestamp, topic_partition: int, msg_offset: long, vc: int>, max_vc int, vc_sum long")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = _new_messages(batch, seen, batch_id)
+        messages = classify_feed(new, distinct=False)
+        counts = F.col("valid") & (F.col("ts") <= F.floor(F.unix_micros("arrival") / 1_000_000))
+        reason = F.when(F.col("valid"), "dated after its arrival").otherwise(reject_reason(F.col("payload")))
+        messages.filter(~counts).select(*MESSAGE_KEY, "payload", reason.alias("reason")).write.mode("overwrite").parquet(f"{folder}/rejects/batch_id={batch_id}")
+        newest = F.struct("ts", "arrival", *MESSAGE_KEY, "vc")
+        added = messages.filter(counts).select("id", F.lit(1).cast("long").alias("readings"), newest.alias("newest"), F.col("vc").alias("max_vc"), F.col("vc").cast("long").alias("vc_sum"))
+        totals = [F.sum("readings").alias("readings"), F.max("newest").alias("newest"), F.max("max_vc").alias("max_vc"), F.sum("vc_sum").alias("vc_sum")]
+        board.replace(board.before(batch_id).unionByName(added).groupBy("id").agg(*totals), batch_id)
+        new.unpersist()
+
+    feed = stream_table(spark, data_dir, "sensor_feed", [*MESSAGE_KEY, "arrival", "payload"], trigger_files, FEED)
+    run_available_now(feed.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(update))
+    mean = (F.col("vc_sum") / F.col("readings")).alias("avg_vc")
+    return board.current().select("id", "readings", F.col("newest.ts").alias("last_ts"), F.col("newest.vc").alias("last_vc"), "max_vc", mean)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/board/batch_id={batch_id}")
 
-    reason = F.when(F.col("valid"), "dated after its arrival").otherwise(reject_reason(F.col("payload")))
-    rejects = messages.filter(~counts).select(*MESSAGE_KEY, "payload", reason.alias("reason"))
-    run_available_now(rejects.writeStream.format("parquet").option("path", f"{folder}/rejects").option("checkpointLocation", f"{folder}/rejects-checkpoint"))
-    run_available_now(board.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(publish))
-    changes = spark.read.schema(T.StructType([*board.schema.fields, T.StructField("batch_id", T.LongType())])).option("basePath", f"{folder}/board").parquet(f"{folder}/board")
-    latest = changes.groupBy("id").agg(F.max_by(F.struct(*board.columns[1:]), "batch_id").alias("row"))
-    return latest.select("id", "row.*")
+def live_switch(readings: DataFrame, data_dir: str, folder: str) -> DataStreamWriter:
+    """The query that routes readings by the control values; each micro-batch reads these anew, so a new value counts from then on."""
+    spark = readings.sparkSession
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        control = read_table(spark, data_dir, "control_values", ["seq", "arrival", "setting"])
+        switched(batch.dropDuplicates(["seq"]), control).write.mode("overwrite").parquet(f"{folder}/branches/batch_id={batch_id}")
+
+    return readings.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(route)
+
+
+def live_sessions(lines: DataFrame, folder: str, gap_seconds: int = 5, ticks: DataFrame | None = None) -> DataStreamWriter:
+    """The query that appends each word's session to ``folder``/sessions once the word has been silent for ``gap_seconds``."""
+    words = explode_tokens(clocked(lines, "arrival", ticks), "line", keep=("arrival",))
+    sessions = silent_sessions(words, gap_seconds)
+    return sessions.writeStream.format("parquet").option("path", f"{folder}/sessions").option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def behavior_log_ingest(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = None) -> DataFrame:
@@ -124,7 +136,7 @@ def behavior_log_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     """
     folder = folder or job_folder(spark, "behavior_log_ingest")
     table, quarantine = f"{folder}/table", f"{folder}/quarantine"
-    raw = stream_table(spark, data_dir, "behavior_log", None, trigger_files)
+    raw = stream_table(spark, data_dir, "behavior_log", None, trigger_files, CLICKS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         valid = F.coalesce(F.col("behavior").isin(VALID_BEHAVIORS), F.lit(False))
@@ -152,8 +164,6 @@ def _read_days(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.option("basePath", table).parquet(table).withColumn("day", F.col("day").cast("string"))
 
 
-RESUMABLE_COUNT_SQL = "SELECT id, COUNT(DISTINCT seq) AS cnt FROM sensor_readings GROUP BY id"
-
 BEHAVIOR_LOG_INGEST_SQL = """
 SELECT DISTINCT ON (seq) seq, user_id, item_id, category_id, behavior, ts,
        strftime(make_timestamp(ts * 1000000), '%Y-%m-%d') AS day

@@ -33,3 +33,18 @@ def order_receipt_reconcile(spark: SparkSession, data_dir: str, folder: str | No
     folder = folder or job_folder(spark, "order_receipt_reconcile")
     run_available_now(reconcile_live(spark, data_dir, folder, trigger_files), idle_batches=False)
     return reconciliation(folder).latest(spark).select("tx_id", F.inline("matches"))
+
+
+def live_interval_join(paid: DataFrame, received: DataFrame, folder: str, bound: int = 5, delay: str = "1 second") -> DataStreamWriter:
+    """The query that appends each payment and receipt of one ``tx_id`` at most ``bound`` seconds apart to ``folder``/pairs.
+
+    A row waits in the state only until the other side has passed its time range.  Rows more than ``delay`` behind the
+    slower stream are dropped.
+    """
+    left = paid.select(F.col("tx_id").alias("paid_id"), "order_id", F.timestamp_seconds("event_time").alias("paid_at")).withWatermark("paid_at", delay)
+    right = received.select("tx_id", "pay_channel", F.timestamp_seconds("event_time").alias("received_at")).withWatermark("received_at", delay)
+    near = F.expr(f"received_at BETWEEN paid_at - INTERVAL {bound} SECONDS AND paid_at + INTERVAL {bound} SECONDS")
+    pairs = left.join(right, (F.col("paid_id") == F.col("tx_id")) & near).select(
+        "tx_id", "order_id", F.unix_seconds("paid_at").alias("pay_time"), F.unix_seconds("received_at").alias("receipt_time"), "pay_channel"
+    )
+    return pairs.writeStream.format("parquet").option("path", f"{folder}/pairs").option("checkpointLocation", f"{folder}/checkpoint")

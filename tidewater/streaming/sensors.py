@@ -58,7 +58,8 @@ def live_ranking(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         past = horizon.before(batch_id).first()  # a single row
-        new = batch.where(F.struct("arrival", "seq") > F.struct(F.lit(past["arrival"]), F.lit(past["seq"]))) if past else batch
+        later = lambda at, seq: (F.col("arrival") > at) | ((F.col("arrival") == at) & (F.col("seq") > seq))
+        new = batch.where(later(F.lit(past["arrival"]), past["seq"])) if past else batch
         marked = with_watermark_column(new, "ts", ["arrival", "seq"], "arrival", delay, distinct_on=["seq"])
         if past:
             marked = marked.withColumn("watermark", F.greatest("watermark", F.lit(past["max_ts"] - delay)))
