@@ -211,7 +211,9 @@ def test_long_texts_are_worked_on_in_pieces(monkeypatch):
     assert [start + k for start, n in found for k in range(n)] == list(range(461))
 
 
-def test_benchmark_hits_equal_brute_force(spark, docs, texts):
+@pytest.mark.parametrize("broadcast_words", [10**6, 0])
+def test_benchmark_hits_equal_brute_force(spark, docs, texts, monkeypatch, broadcast_words):
+    monkeypatch.setattr(decontamination, "BROADCAST_WORDS", broadcast_words)
     words = lambda text: [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     items = {1: texts[20], 2: texts[33][:90], 3: "One", 4: None, 5: "...", 10: texts[50].upper() if texts[50].isascii() else texts[50], 11: "nowhere at all"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")

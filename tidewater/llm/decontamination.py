@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import broadcast_if_small, content_key, lower_ascii, replacing
 
 WINDOW = 13
-#: Windows that are broadcast at once; more are joined in blocks.
-BLOCK = 50_000
+#: Words of windows that are broadcast; windows with more are joined by a shuffle.
+BROADCAST_WORDS = 650_000
 #: Characters between words once A-Z are lower-cased: ASCII other than letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -47,20 +44,43 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) ->
     ``start`` and ``end`` count words from 0.
     """
     probes = rarest_words(docs, item_windows(benchmark, size)).checkpoint()
-    blocks = max(1, ceil(probes.count() / BLOCK))
     texts = docs.select(content_key(F.col("text")).alias("key"), words_of(F.col("text")).alias("words"))
     placed = texts.select("key", "words", F.posexplode("words").alias("at", "word"))
+    words = probes.agg(F.sum(F.size("window"))).first()[0] or 0
+    return _broadcast_hits(placed, probes) if words <= BROADCAST_WORDS else _shuffled_hits(placed, probes, size)
+
 
+def _broadcast_hits(placed: DataFrame, probes: DataFrame) -> DataFrame:
     start = F.col("at") - F.col("place")
     inside = (start >= 0) & (start + F.size("window") <= F.size("words"))
     same = F.slice("words", F.when(inside, start + 1).otherwise(1), F.size("window")) == F.col("window")
+    found = placed.join(F.broadcast(probes), "word").where(inside & same)
+    return found.select("key", start.alias("start"), (start + F.size("window")).alias("end"), "item_id")
+
 
-    def matched(block: int) -> DataFrame:
-        some = probes.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
-        found = placed.join(F.broadcast(some), "word").where(inside & same)
-        return found.select("key", start.alias("start"), (start + F.size("window")).alias("end"), "item_id")
+def _shuffled_hits(placed: DataFrame, probes: DataFrame, size: int) -> DataFrame:
+    """Join by the rare word and a neighbour that its window has too; an occurrence moves only with the words around it.
 
-    return reduce(DataFrame.unionAll, map(matched, range(blocks)))
+    The neighbour is the next word, the one before if the rare word ends its window, or none if it is all of it.
+    """
+    ends, single = F.col("place") == F.size("window") - 1, F.size("window") == 1
+    side = F.when(single, 0).when(ends, -1).otherwise(1)
+    beside = F.when(~single, F.get("window", F.col("place") + side))
+    listed = probes.select("word", side.alias("side"), F.coalesce(beside, F.lit("")).alias("beside"), "place", "window", "item_id")
+
+    rare = broadcast_if_small(probes.select("word").distinct().checkpoint())
+    at, before = F.col("at"), F.least("at", F.lit(size - 1))
+    around = F.slice("words", at - before + 1, before + size)
+    sides = F.array(*(F.struct(F.lit(s).alias("side"), F.coalesce(F.get("words", at + s), F.lit("")).alias("beside")) for s in (-1, 1)), F.struct(F.lit(0).alias("side"), F.lit("").alias("beside")))
+    used = F.filter(sides, lambda x: (x["side"] == 0) | (x["beside"] != ""))
+    occurring = placed.join(rare, "word").select("key", "word", "at", before.alias("before"), around.alias("around"), F.inline(used))
+
+    first = F.col("before") - F.col("place")
+    inside = (first >= 0) & (first + F.size("window") <= F.size("around"))
+    same = F.slice("around", F.when(inside, first + 1).otherwise(1), F.size("window")) == F.col("window")
+    start = F.col("at") - F.col("place")
+    found = occurring.join(listed, ["word", "side", "beside"]).where(inside & same)
+    return found.select("key", start.alias("start"), (start + F.size("window")).alias("end"), "item_id")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, share: int = 20) -> DataFrame:
@@ -68,7 +88,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sha
 
     ``n_words``; ``n_hit``, the words inside any window found; ``items``, the sorted items found; and
     ``contaminated``: at least one word in ``share`` is hit.  Null and empty texts have no words and no hits, and
-    items without words match nothing.  Repeated rows are judged alike; input columns with the names of added ones are replaced.
+    items without words match nothing.  An item without an id counts in ``n_hit`` but has no place in ``items``.  Repeated rows are judged alike; input columns with the names of added ones are replaced.
     """
     span = F.struct("start", "end")
     found = benchmark_hits(docs, benchmark, size).groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"), F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
@@ -79,7 +99,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sha
     text = F.coalesce("text", F.lit(""))
     word = F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     counted = docs.select(F.struct("*").alias("row"), content_key(F.col("text")).alias("key"), F.regexp_count(text, word).cast("long").alias("n_words"))
-    joined = counted.join(broadcast_if_small(hits), F.col("key") == F.col("of"), "left")
+    joined = counted.join(broadcast_if_small(hits, elements="items"), F.col("key") == F.col("of"), "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return replacing(
         joined,

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import SPACE
+from tidewater.llm.common import SPACE, replacing
 
 WINDOW = 8
 SAMPLE_ROWS = 2_000
@@ -44,44 +44,53 @@ def measures(docs: DataFrame, names: tuple[str, ...] = MEASURES) -> DataFrame:
     of ``#*$%&|<>``; n_dup_lines: lines with a word that equal an earlier line; n_repeat_words: words
     inside 8-word windows that the text has twice or more.  Input columns of these names are replaced.
     """
-    whole = F.coalesce("text", F.lit(""))
-    out = docs.withColumn("_words", F.filter(F.split(whole, SPACE), lambda w: w != ""))
+    return replacing(_measured(_split(docs), names), "row", **{name: F.col(name) for name in names})
+
+
+def _split(docs: DataFrame) -> DataFrame:
+    """``(row, text, words)``: the input row, and its text split into words once for all measures."""
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), SPACE), lambda w: w != "")
+    return docs.select(F.struct("*").alias("row"), "text", words.alias("words"))
+
+
+def _measured(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Add the measures ``names`` to rows that :func:`_split` made."""
+    whole, out = F.coalesce("text", F.lit("")), rows
     counts = {
-        "n_words": F.size("_words"),
-        "word_chars": F.length(F.array_join("_words", "")),
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")),
     }
     if "n_dup_lines" in names:
-        out = out.withColumn("_lines", F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-        counts["n_dup_lines"] = F.size("_lines") - F.size(F.array_distinct("_lines"))
+        out = out.withColumn("lines", F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+        counts["n_dup_lines"] = F.size("lines") - F.size(F.array_distinct("lines"))
     if "n_repeat_words" in names:
         out = _repeated_windows(out)
         # A window adds the words that the one before it does not cover.
         step = lambda seen, i: F.struct(i.alias("last"), (seen["n"] + F.least(F.lit(WINDOW), i - seen["last"])).alias("n"))
         start = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("n"))
-        counts["n_repeat_words"] = F.aggregate("_again", start, step, lambda seen: seen["n"])
+        counts["n_repeat_words"] = F.aggregate("again", start, step, lambda seen: seen["n"])
     # Exploding the single row of counts keeps filters above it: pushed down, they would repeat the counting.
     counted = F.explode(F.array(F.struct(*(counts[name].cast("long").alias(name) for name in names))))
-    kept = [name for name in docs.columns if name.lower() not in names]
-    return out.select(*kept, counted.alias("_counts")).select(*kept, "_counts.*")
+    return out.select("row", "text", "words", counted.alias("counts")).select("row", "text", "words", "counts.*")
 
 
 def _repeated_windows(rows: DataFrame) -> DataFrame:
-    """Add ``_again``: sorted starts of the windows of ``_words`` whose hash occurs twice or more.
+    """Add ``again``: sorted starts of the windows of ``words`` whose hash occurs twice or more.
 
     Window hashes grow by doubling: two words, then four, then eight.  Most texts repeat no window, which the
     distinct hashes tell; only the others sort theirs and compare neighbours.
     """
-    hashes = F.transform("_words", lambda w: F.xxhash64(w))
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
     offset = 1
     while offset < WINDOW:
         hashes, offset = _paired(hashes, offset), 2 * offset
-    rows = rows.withColumn("_windows", F.slice(hashes, 1, F.greatest(F.size("_words") - (WINDOW - 1), F.lit(0))))
-    placed = F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    rows = rows.withColumn("windows", F.slice(hashes, 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))))
+    placed = F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
     near = lambda all_: F.filter(all_, lambda x, j: x["h"].eqNullSafe(F.get(all_, j - 1)["h"]) | x["h"].eqNullSafe(F.get(all_, j + 1)["h"]))
     again = F.sort_array(F.transform(_with(F.sort_array(placed), near), lambda x: x["i"]))
-    unique = F.size(F.array_distinct("_windows")) == F.size("_windows")
-    return rows.withColumn("_again", F.when(unique, F.array().cast("array<int>")).otherwise(again)).drop("_windows")
+    unique = F.size(F.array_distinct("windows")) == F.size("windows")
+    return rows.withColumn("again", F.when(unique, F.array().cast("array<int>")).otherwise(again)).drop("windows")
 
 
 def _paired(hashes: Column, offset: int) -> Column:
@@ -100,18 +109,18 @@ def rank_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: in
     The order decides how much work a cascade saves and never which texts it keeps.
     """
     rows = docs.count()
-    sample = docs.select("text").sample(min(1.0, sample_rows / max(rows, 1)), seed=1).persist()
+    sample = _split(docs.select("text").sample(min(1.0, sample_rows / max(rows, 1)), seed=1)).persist()
     sample.count()
 
-    def seconds_and_rejected(rule: Rule) -> tuple[float, int]:
+    def timed_count(some: DataFrame) -> tuple[int, float]:
         began = time.monotonic()
-        rejected = measures(sample, rule.measures).where(rule.rejects).count()
-        return time.monotonic() - began, rejected
+        return some.count(), time.monotonic() - began
 
+    _, idle = timed_count(sample.where("text < ''"))  # what any job takes
     gains = {}
     for rule in rules:
-        seconds, rejected = seconds_and_rejected(rule)
-        gains[rule] = rejected / seconds
+        rejected, seconds = timed_count(_measured(sample, rule.measures).where(rule.rejects))
+        gains[rule] = rejected / max(seconds - idle, 0.001)
     sample.unpersist()
     return sorted(rules, key=gains.__getitem__, reverse=True)
 
@@ -122,10 +131,10 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Each rule measures only what the rules before it have left.  Null and empty texts go
     if a rule asks for a minimum of words; repeated rows are judged alike.
     """
-    left = docs.select(F.struct("*").alias("_row"), "text")
+    left = _split(docs)
     for rule in rank_rules(docs, rules):
-        left = measures(left, rule.measures).where(~F.expr(rule.rejects)).select("_row", "text")
-    return left.select("_row.*")
+        left = _measured(left, rule.measures).where(~F.expr(rule.rejects)).select("row", "text", "words")
+    return left.select("row.*")
 
 
 def first_rejection(ranked: list[Rule]) -> Column:

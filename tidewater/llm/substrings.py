@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tidewater.llm.common import broadcast_if_small, content_key, replacing, staged
 
 LENGTH = 200
-#: First ranks name this share of the length; doubling leads from there to the length itself.
+#: Windows are first told apart by substrings of this share of their length.
 FIRST = 4
 #: Window starts that are worked on at once; bounds the memory that a long text takes.
 BLOCK = 1 << 18
@@ -146,7 +146,9 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(content_key(F.col("text")).alias("key"), "text")
     all_runs = texts.mapInArrow(lambda batches: _runs_of(batches, length), f"{KEY}, seed bigint, run bigint, start bigint, n bigint")
     seeds = all_runs.groupBy("seed").agg(F.count("*").alias("uses"), F.min("run").alias("low"), F.max("run").alias("high")).where("uses > 1")
-    shared = staged(all_runs.join(seeds.select("seed", (F.col("low") != F.col("high")).alias("mixed")), "seed"), "runs")
+    # Staged first, the seeds are an ordinary side of the join, in which Spark can split a frequent one.
+    seeds = staged(seeds.select("seed", (F.col("low") != F.col("high")).alias("mixed")), "shared-seeds")
+    shared = staged(all_runs.join(seeds, "seed"), "runs")
 
     mixed = shared.where("mixed")
     names = staged(mixed.groupBy("seed", "run").agg(F.count("*").alias("uses"), F.min(F.struct("key", "start", "n")).alias("one")), "run-names")
