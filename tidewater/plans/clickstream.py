@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import top_n
-from tidewater.operators.scan import Running, number_bucket, running
-from tidewater.operators.windows import sliding_aggregate
+from tidewater.operators.scan import Running, neighbors, number_bucket, running
+from tidewater.operators.windows import session_windows, sliding_aggregate
 from tidewater.session import job_folder
 from tidewater.sources.tables import behavior_log, read_table
 
@@ -141,6 +141,98 @@ def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_item_recommendations(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """For each item the ``n`` other items that visitors most often view next.
+
+    Steps from view to view are found per user inside hours of event time, so a crawler's views spread over tasks.
+    """
+    order, hour = ["ts", "seq"], number_bucket(F.col("ts"), 3600)
+    views = neighbors(page_views(spark, data_dir), ["user_id"], order, hour, F.col("item_id"), lead=1, distinct_on=["seq"])
+    steps = views.select("item_id", F.col("next_vals")[0].alias("next_item")).filter("next_item <> item_id")
+    counted = steps.groupBy("item_id", "next_item").agg(F.count(F.lit(1)).alias("ct"))
+    return top_n(counted, ["item_id"], [F.col("ct").desc(), F.col("next_item").asc()], n).select("item_id", "next_item", "ct", "rnk")
+
+
+def visits(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """``(user_id, first_ts, last_ts, n, views, buys)``: a user's known actions at most ``gap`` seconds apart form a visit."""
+    actions = behavior_log(spark, data_dir, ["user_id", "behavior", "ts", "seq"]).filter(F.col("behavior").isin("pv", "cart", "fav", "buy"))
+    is_ = lambda behavior: ("sum", (F.col("behavior") == behavior).cast("long"))
+    counts = {"n": ("count", F.lit(1)), "views": is_("pv"), "buys": is_("buy")}
+    found = session_windows(actions.dropDuplicates(["seq"]), ["user_id"], "ts", gap, 12 * 3600, counts)
+    return found.select("user_id", F.col("session_start").alias("first_ts"), (F.col("session_end") - gap).alias("last_ts"), *counts)
+
+
+def visit_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the table of visits to ``folder`` and report on them by the UTC day on which they start."""
+    folder = folder or job_folder(spark, "visits")
+    visits(spark, data_dir).write.parquet(folder)
+    first = F.col("first_ts")
+    return spark.read.parquet(folder).groupBy((first - F.pmod(first, F.lit(86_400))).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("user_id").alias("visitors"),
+        F.count_if((F.col("n") == 1) & (F.col("views") == 1)).alias("bounces"),
+        F.count_if(F.col("buys") > 0).alias("buying_visits"),
+        F.avg(F.col("last_ts") - first).alias("avg_seconds"),
+    )
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors first seen on a UTC day, how many view a page on each later day."""
+    day = F.col("ts") - F.pmod(F.col("ts"), F.lit(86_400))
+    active = page_views(spark, data_dir, ("user_id", "ts")).select("user_id", day.alias("day")).distinct()
+    joined = active.join(active.groupBy("user_id").agg(F.min("day").alias("first_day")), "user_id")
+    later = ((F.col("day") - F.col("first_day")) / 86_400).cast("int")
+    counted = joined.groupBy("first_day", later.alias("days_later")).agg(F.count(F.lit(1)).alias("visitors"))
+    all_ = counted.filter("days_later = 0").select("first_day", F.col("visitors").alias("__all"))
+    return counted.join(all_, "first_day").select("first_day", "days_later", "visitors", (F.col("visitors") / F.col("__all")).alias("share"))
+
+
+def install_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each install to the channel of the user's latest download before it, and count those removed later.
+
+    Downloads and installs of a user form one order in time, in which an install takes the last channel so far.
+    """
+    events = read_table(spark, data_dir, "marketing_events", ["user_id", "behavior", "channel", "ts"])
+    known = (F.col("behavior") == "install") | ((F.col("behavior") == "download") & F.col("channel").isNotNull())
+    source = F.when(F.col("behavior") == "download", F.col("channel"))
+    order = ["ts", F.col("behavior").asc(), F.col("channel").desc()]  # downloads first, and of equal times the first channel last
+    credited = running(events.filter(known), ["user_id"], order, number_bucket(F.col("ts"), 3_600_000), {"source": Running("last", source)})
+    removals = events.filter(F.col("behavior") == "uninstall").groupBy("user_id").agg(F.max("ts").alias("removed_at"))
+    installs = credited.filter(F.col("behavior") == "install").join(removals, "user_id", "left")
+    return installs.groupBy(F.col("source").alias("channel")).agg(F.count(F.lit(1)).alias("installs"), F.count_if(F.col("removed_at") > F.col("ts")).alias("removed"))
+
+
+NEXT_ITEM_RECOMMENDATIONS_SQL = """
+WITH v AS (SELECT DISTINCT ON (seq) * FROM behavior_log WHERE behavior = 'pv'),
+s AS (SELECT item_id, LEAD(item_id) OVER (PARTITION BY user_id ORDER BY ts, seq) AS next_item FROM v),
+c AS (SELECT item_id, next_item, COUNT(*) AS ct FROM s WHERE next_item <> item_id GROUP BY 1, 2)
+SELECT item_id, next_item, ct, CAST(ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY ct DESC, next_item) AS INTEGER) AS rnk
+FROM c QUALIFY rnk <= 3"""
+
+VISIT_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT ON (seq) * FROM behavior_log WHERE behavior IN ('pv', 'cart', 'fav', 'buy')),
+g AS (SELECT *, CASE WHEN ts - LAG(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) <= 1800 THEN 0 ELSE 1 END AS s FROM a),
+n AS (SELECT *, SUM(s) OVER (PARTITION BY user_id ORDER BY ts, seq) AS visit FROM g),
+v AS (SELECT user_id, MIN(ts) AS first_ts, MAX(ts) AS last_ts, COUNT(*) AS n, COUNT(*) FILTER (behavior = 'pv') AS views,
+             COUNT(*) FILTER (behavior = 'buy') AS buys FROM n GROUP BY user_id, visit)
+SELECT first_ts - first_ts % 86400 AS day_start, COUNT(*) AS visits, COUNT(DISTINCT user_id) AS visitors,
+       COUNT(*) FILTER (n = 1 AND views = 1) AS bounces, COUNT(*) FILTER (buys > 0) AS buying_visits, AVG(last_ts - first_ts) AS avg_seconds
+FROM v GROUP BY 1"""
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, ts - ts % 86400 AS day FROM behavior_log WHERE behavior = 'pv'),
+f AS (SELECT *, MIN(day) OVER (PARTITION BY user_id) AS first_day FROM d),
+c AS (SELECT first_day, CAST((day - first_day) // 86400 AS INTEGER) AS days_later, COUNT(*) AS visitors FROM f GROUP BY 1, 2)
+SELECT *, visitors / MAX(visitors) FILTER (days_later = 0) OVER (PARTITION BY first_day) AS share FROM c"""
+
+INSTALL_ATTRIBUTION_SQL = """
+WITH i AS (SELECT user_id, ts, ROW_NUMBER() OVER () AS nr FROM marketing_events WHERE behavior = 'install'),
+d AS (SELECT i.nr, i.user_id, i.ts, m.channel, ROW_NUMBER() OVER (PARTITION BY i.nr ORDER BY m.ts DESC, m.channel) AS rn
+      FROM i LEFT JOIN marketing_events m ON m.user_id = i.user_id AND m.behavior = 'download' AND m.channel IS NOT NULL AND m.ts <= i.ts)
+SELECT channel, COUNT(*) AS installs, COUNT(*) FILTER (EXISTS (
+         SELECT 1 FROM marketing_events u WHERE u.user_id = d.user_id AND u.behavior = 'uninstall' AND u.ts > d.ts)) AS removed
+FROM d WHERE rn = 1 GROUP BY channel"""
+
 _PV = "WITH pv AS (SELECT * FROM behavior_log WHERE behavior = 'pv')\n"
 
 PAGE_VIEW_COUNT_SQL = _PV + "SELECT COUNT(DISTINCT seq) AS pv FROM pv"
