@@ -160,7 +160,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     windows = once.select("key", "text", "todo").mapInArrow(lambda batches: _windows_of(batches, length), f"seed bigint, part bigint, {KEY}, start bigint, places binary, names binary")
     edges = windows.repartition("seed", "part").sortWithinPartitions("seed", "part").mapInArrow(_repeated, f"{KEY}, start bigint, n bigint")
 
-    twice = mixed.join(names.where("uses > 1").select("seed", "run"), ["seed", "run"])
+    twice = mixed.join(broadcast_if_small(names.where("uses > 1").select("seed", "run")), ["seed", "run"])
     columns = ["key", "start", "n"]
     return shared.where("NOT mixed").select(columns).unionByName(twice.select(columns)).unionByName(edges)
 
