@@ -6,12 +6,11 @@ Arrival order is ``(arrival, seq)``; event time ``ts`` is in epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.lateness import DROPPED, LATE, ON_TIME, counted_window_ends, lateness_class, with_watermark_column
 from tidewater.operators.ranking import top_n
-from tidewater.operators.scan import Running, running, time_bucket
 from tidewater.sources.tables import sensor_readings
 
 WATERMARK_BUCKET_SECONDS = 1
@@ -49,17 +48,13 @@ def late_allowed(spark: SparkSession, data_dir: str, size: int = 5, delay: int =
     arrival order, adds one revised firing with the count so far.  Dropped
     readings change nothing.
     """
-    df = _tumbling_classes(spark, data_dir, size, delay, lateness)
-    window = ["id", "window_start", "window_end"]
-    first = df.filter(F.col("cls") == ON_TIME).groupBy(*window).agg(F.count(F.lit(1)).alias("n0"))
-    # Late readings of a window are numbered across arrival buckets, however many there are.
-    late = running(df.filter(F.col("cls") == LATE), window, ["arrival", "seq"], time_bucket(F.col("arrival"), 1), {"nth": Running("count", F.lit(1))})
-    revised = late.join(first, window, "left").select(
-        *window,
-        (F.col("nth") - F.when(F.col("n0").isNull(), 1).otherwise(0)).cast("int").alias("firing"),
-        (F.coalesce("n0", F.lit(0)) + F.col("nth")).alias("cnt"),
-    )
-    return first.select(*window, F.lit(0).alias("firing"), F.col("n0").alias("cnt")).unionByName(revised)
+    df = _tumbling_classes(spark, data_dir, size, delay, lateness).filter(F.col("cls") != DROPPED)
+    columns = ["id", "window_start", "window_end"]
+    window, late = Window.partitionBy(*columns), F.col("cls") == LATE
+    # On-time readings come first in their window, so a late one's place is the count it leads to.
+    placed = df.select(*columns, late.alias("late"), F.count_if(~late).over(window).alias("n0"), F.row_number().over(window.orderBy(late, "arrival", "seq")).cast("long").alias("cnt"))
+    firing = F.when(F.col("late"), F.col("cnt") - F.greatest("n0", F.lit(1))).otherwise(0)  # without on-time readings the first late one fires first
+    return placed.filter(F.col("late") | (F.col("cnt") == F.col("n0"))).select(*columns, firing.cast("int").alias("firing"), "cnt")
 
 
 def late_side_output(spark: SparkSession, data_dir: str, size: int = 5, delay: int = 2, lateness: int = 3) -> DataFrame:
