@@ -1,7 +1,7 @@
 """Streaming jobs with checkpoints under ``spark.checkpoint.dir``.
 
 Each job writes through a sink that makes a restart safe: the file sink's own
-commit log, or ``foreachBatch`` writes that overwrite or merge by key so a
+commit log, or ``foreachBatch`` writes that are filed by batch or merged by key so a
 replayed micro-batch changes nothing.  Each function runs the stream over the
 input available now and returns the sink's contents as a batch DataFrame.
 A second call with the same ``folder`` resumes from the checkpoint.
@@ -21,7 +21,7 @@ from tidewater.session import job_folder
 from tidewater.sources.feed import MESSAGE_KEY, classify_feed, parse_feed, reject_reason
 from tidewater.sources.tables import read_table
 from tidewater.streaming.runner import run_available_now, stream_table
-from tidewater.streaming.tables import StateTable
+from tidewater.streaming.tables import PublishedTable, StateTable, write_batch
 from tidewater.streaming.timers import clocked, silent_sessions
 
 FEED = "topic_partition int, msg_offset long, arrival timestamp, payload string"
@@ -33,19 +33,14 @@ VALID_BEHAVIORS = ["pv", "cart", "fav", "buy"]
 def word_count_stream(spark: SparkSession, data_dir: str, folder: str | None = None, trigger_files: int | None = None) -> DataFrame:
     """Running word counts over lines read as a stream; survives stop and restart.
 
-    The aggregation state lives in the checkpoint; every micro-batch rewrites
-    the full table of counts (complete mode), so replaying a batch is harmless.
+    The counts live in the checkpoint; every micro-batch publishes those it has changed.
     """
     folder = folder or job_folder(spark, "word_count_stream")
     lines = stream_table(spark, data_dir, "word_lines", ["line"], trigger_files)
     counts = explode_tokens(lines, "line").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    out = f"{folder}/counts"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    run_available_now(counts.writeStream.outputMode("complete").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(publish))
-    return spark.read.parquet(out)
+    table = PublishedTable(f"{folder}/counts", "word string, cnt long", ["word"])
+    run_available_now(counts.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(table.publish))
+    return table.latest(spark)
 
 
 def sensor_topic_filter_copy(
@@ -63,8 +58,8 @@ def sensor_topic_filter_copy(
         new = _new_messages(batch, seen, batch_id)
         readings, rejects = parse_feed(new, distinct=False)
         copies = readings.filter(F.col("id") == F.lit(sensor)).select(*MESSAGE_KEY, csv_message("id", "ts", "vc").alias("message"))
-        copies.write.mode("overwrite").parquet(f"{folder}/sink/batch_id={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{folder}/rejects/batch_id={batch_id}")
+        write_batch(copies, f"{folder}/sink/batch_id={batch_id}")
+        write_batch(rejects, f"{folder}/rejects/batch_id={batch_id}")
         new.unpersist()
 
     feed = stream_table(spark, data_dir, "sensor_feed", [*MESSAGE_KEY, "payload"], trigger_files, FEED)
@@ -94,7 +89,7 @@ def sensor_status_board(spark: SparkSession, data_dir: str, folder: str | None =
         messages = classify_feed(new, distinct=False)
         counts = F.col("valid") & (F.col("ts") <= F.floor(F.unix_micros("arrival") / 1_000_000))
         reason = F.when(F.col("valid"), "dated after its arrival").otherwise(reject_reason(F.col("payload")))
-        messages.filter(~counts).select(*MESSAGE_KEY, "payload", reason.alias("reason")).write.mode("overwrite").parquet(f"{folder}/rejects/batch_id={batch_id}")
+        write_batch(messages.filter(~counts).select(*MESSAGE_KEY, "payload", reason.alias("reason")), f"{folder}/rejects/batch_id={batch_id}")
         newest = F.struct("ts", "arrival", *MESSAGE_KEY, "vc")
         added = messages.filter(counts).select("id", F.lit(1).cast("long").alias("readings"), newest.alias("newest"), F.col("vc").alias("max_vc"), F.col("vc").cast("long").alias("vc_sum"))
         totals = [F.sum("readings").alias("readings"), F.max("newest").alias("newest"), F.max("max_vc").alias("max_vc"), F.sum("vc_sum").alias("vc_sum")]
@@ -113,7 +108,7 @@ def live_switch(readings: DataFrame, data_dir: str, folder: str) -> DataStreamWr
 
     def route(batch: DataFrame, batch_id: int) -> None:
         control = read_table(spark, data_dir, "control_values", ["seq", "arrival", "setting"])
-        switched(batch.dropDuplicates(["seq"]), control).write.mode("overwrite").parquet(f"{folder}/branches/batch_id={batch_id}")
+        write_batch(switched(batch.dropDuplicates(["seq"]), control), f"{folder}/branches/batch_id={batch_id}")
 
     return readings.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(route)
 
@@ -141,7 +136,7 @@ def behavior_log_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     def merge(batch: DataFrame, batch_id: int) -> None:
         valid = F.coalesce(F.col("behavior").isin(VALID_BEHAVIORS), F.lit(False))
         reason = F.when(F.col("behavior").isNull(), "null behavior").otherwise(F.concat(F.lit("unknown behavior: "), F.col("behavior")))
-        batch.filter(~valid).withColumn("reason", reason).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        write_batch(batch.filter(~valid).withColumn("reason", reason), f"{quarantine}/batch_id={batch_id}")
         day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400).cast("int")).cast("string")  # in UTC, whatever the session's zone
         rows = batch.filter(valid).dropDuplicates(["seq"]).withColumn("day", day)
         rows = rows.select("seq", "user_id", "item_id", "category_id", "behavior", "ts", "day")

@@ -12,7 +12,7 @@ from tidewater.operators.ranking import top_n
 from tidewater.plans.lateness import sliding_counts
 from tidewater.session import job_folder
 from tidewater.streaming.runner import run_available_now, stream_table
-from tidewater.streaming.tables import PublishedTable, StateTable
+from tidewater.streaming.tables import PublishedTable, StateTable, write_batch
 from tidewater.streaming.timers import alarm_events, clocked
 
 READINGS = "id string, ts long, vc int, arrival timestamp, seq long"
@@ -24,8 +24,8 @@ def live_alarms(readings: DataFrame, folder: str, hold_seconds: int = 10, ticks:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         passed, raised = batch.where("alarm_at IS NULL"), batch.where("alarm_at IS NOT NULL")
-        passed.select("id", "ts", "vc", F.timestamp_micros("at").alias("arrival"), "seq").write.mode("overwrite").parquet(f"{folder}/readings/batch_id={batch_id}")
-        raised.select("id", F.timestamp_micros("alarm_at").alias("alarm_time"), "armed_seq").write.mode("overwrite").parquet(f"{folder}/alarms/batch_id={batch_id}")
+        write_batch(passed.select("id", "ts", "vc", F.timestamp_micros("at").alias("arrival"), "seq"), f"{folder}/readings/batch_id={batch_id}")
+        write_batch(raised.select("id", F.timestamp_micros("alarm_at").alias("alarm_time"), "armed_seq"), f"{folder}/alarms/batch_id={batch_id}")
         batch.unpersist()
 
     events = alarm_events(clocked(readings, "arrival", ticks), hold_seconds)
