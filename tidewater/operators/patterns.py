@@ -147,7 +147,8 @@ def skip_past_last(matches: DataFrame, key: str, bucket_width: int) -> DataFrame
     prev = neighbors(m, [key], order, bucket, F.col("__last"), lag=1)
     p = F.col("prev_vals")[0]
     after = p.isNull() | (F.col("__first.ts") > p["ts"]) | ((F.col("__first.ts") == p["ts"]) & (F.col("__first.seq") > p["seq"]))
-    flagged = prev.withColumn("__new", F.when(after, 1).otherwise(0)).drop("prev_vals")
+    # Counted and scanned from here on, so the matches are kept instead of being searched again.
+    flagged = prev.select(key, "seqs", "__first", "__last", F.when(after, 1).otherwise(0).alias("__new")).checkpoint()
     clustered = running(flagged, [key], order, bucket, {"__cl": Running("sum", F.col("__new"))})
     ordered = (
         clustered.select(F.col(key).alias("__k"), "__cl", "__first", "__last", "seqs")

@@ -97,7 +97,8 @@ def rising_alarms(
     bucket = time_bucket(F.col(clock), bucket_seconds)
     prev = neighbors(df, [key], order, bucket, F.col(value), lag=1, distinct_on=distinct_on)
     p = F.col("prev_vals")[0]
-    flagged = prev.withColumn("__rise", p.isNull() | (F.col(value) > p)).drop("prev_vals")
+    # Runs are counted, measured and replayed from these rows, so they are kept instead of being worked out each time.
+    flagged = prev.select(key, clock, seq, (p.isNull() | (F.col(value) > p)).alias("__rise")).checkpoint()
     # A run is the rises after a non-rise, plus the non-rise that ends it.
     runs = running(flagged, [key], order, time_bucket(F.col(clock), bucket_seconds),
                    {"__run": Running("count", F.when(~F.col("__rise"), 1), inclusive=False)})

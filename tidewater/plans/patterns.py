@@ -157,7 +157,8 @@ def cep_until(spark: SparkSession, data_dir: str, limit: int = 3, bucket_seconds
 def _greedy_candidates(spark, data_dir, loop_max: int = 3) -> DataFrame:
     """Greedy loop of 1..loop_max successive A readings followed next by a reading satisfying C."""
     full = with_next(_rows(spark, data_dir), KEY, ORDER, _bucket()).withColumn("c", F.col("nxt")[0]).drop("nxt")
-    a = with_previous(full.filter(is_a(F.col("vc"))), KEY, ORDER, _bucket(), loop_max - 1)
+    # The second look at neighbours reads these rows more than once.
+    a = with_previous(full.filter(is_a(F.col("vc"))).checkpoint(), KEY, ORDER, _bucket(), loop_max - 1)
     a = a.filter(is_c(F.col("c.vc")))
     a = a.withColumn("__len", F.explode(F.sequence(F.lit(1), F.lit(loop_max))))
     loop = F.concat(F.reverse(F.slice("prv", 1, F.col("__len") - 1)), F.array(REC))
