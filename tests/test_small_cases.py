@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.brute import rising_alarms
 from tidewater.functions.text import split_tokens
+from tidewater.operators.timers import heartbeats
 from tidewater.plans import control, lateness, patterns, sensors, windows
 from tidewater.sources.feed import parse_feed
 
@@ -123,3 +124,13 @@ def test_patterns_small(spark, pattern_table):
     assert _seqs(patterns.cep_group(spark, pattern_table)) == [(3, 4, 5, 6)]
     greedy = _seqs(patterns.cep_greedy(spark, pattern_table))
     assert greedy == []
+
+
+def test_heartbeats_are_spread_over_tasks(spark):
+    start = datetime(2026, 3, 2)
+    # Made-up arrivals: forty sensors, and a last reading two hours later.
+    rows = [(f"s{i}", start + timedelta(seconds=i)) for i in range(40)] + [("s0", start + timedelta(hours=2))]
+    ticks = heartbeats(spark.createDataFrame(rows, "id string, arrival timestamp"), "id", "arrival", 200)
+    per_task = [r["count"] for r in ticks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == sum((7200 - i) * 5 for i in range(40))
+    assert len(per_task) > 4 and max(per_task) < sum(per_task) / 2

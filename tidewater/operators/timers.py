@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.scan import Running, neighbors, running, time_bucket
+from tidewater.operators.scan import Running, dealt, neighbors, running, time_bucket
 
 BUCKET_SECONDS = 60
 TICKS_PER_CHUNK = 10_000
@@ -38,7 +38,7 @@ def heartbeats(df: DataFrame, key: str, clock: str, period_ms: int, chunk: int =
     block = chunk * 1000
     blocks = counted.select("*", F.explode(F.sequence(F.lit(1), "__n", F.lit(block))).alias("__from"))
     upto = lambda size: F.least("__n", F.col("__from") + (size - 1))
-    chunks = blocks.select(key, "__a0", "__n", F.explode(F.sequence("__from", upto(block), F.lit(chunk))).alias("__from")).repartition(key, "__from")
+    chunks = dealt(blocks.select(key, "__a0", "__n", F.explode(F.sequence("__from", upto(block), F.lit(chunk))).alias("__from")), key, "__from")
     return chunks.select(key, "__a0", F.explode(F.sequence("__from", upto(chunk))).alias("__k")).select(
         key, F.timestamp_micros(F.col("__a0") + F.col("__k") * (period_ms * 1000)).alias("tick")
     )
