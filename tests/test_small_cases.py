@@ -1,6 +1,7 @@
 """Hand-built rows with their expected results, including odd rows."""
 
 import os
+import random
 import tempfile
 from datetime import datetime, timedelta, timezone
 
@@ -134,3 +135,28 @@ def test_heartbeats_are_spread_over_tasks(spark):
     per_task = [r["count"] for r in ticks.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == sum((7200 - i) * 5 for i in range(40))
     assert len(per_task) > 4 and max(per_task) < sum(per_task) / 2
+
+
+def test_runs_match_brute_force_without_joining_readings(spark):
+    rnd = random.Random(3)
+    # Made-up readings of a busy and a quiet sensor, many of them in the same second.
+    rows = [("busy" if rnd.random() < 0.8 else "quiet", rnd.randint(-5, 20), rnd.choice([None, 10, 20, 40, 60]), 0, i) for i in range(150)]
+    d = _readings_dir(spark, rows)
+
+    def runs(shortest, stop):
+        for sensor in ("busy", "quiet"):
+            ordered = sorted((ts, seq, vc) for id_, ts, vc, _, seq in rows if id_ == sensor and vc is not None)
+            for i, (first, _, low) in enumerate(ordered):
+                run = []
+                for ts, seq, vc in ordered[i:] if low <= 30 else []:
+                    if ts - first >= 3 or vc > stop:
+                        break
+                    if vc <= 30:
+                        run.append(seq)
+                        if len(run) >= shortest:
+                            yield sensor, tuple(run), first, ts
+
+    for job, expected in ((patterns.cep_one_or_more, runs(2, 100)), (patterns.cep_until, runs(1, 50))):
+        found = job(spark, d)
+        assert sorted((r.id, tuple(r.seqs), r.first_ts, r.last_ts) for r in found.collect()) == sorted(expected)
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
