@@ -1,9 +1,10 @@
 """Live jobs give the batch result for any split into micro-batches and across restarts, and act when nothing arrives."""
 
 import time
+import tracemalloc
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranges import seen_with, unseen
@@ -13,6 +14,7 @@ from tidewater.streaming import jobs
 from tidewater.streaming import payments as live_payments
 from tidewater.streaming import sensors as live
 from tidewater.streaming.runner import run_available_now, start_live, stream_table
+from tidewater.streaming.timers import RisingAlarm
 
 
 def rows(df):
@@ -148,3 +150,45 @@ def test_control_values_are_read_anew_for_each_micro_batch(spark, tmp_path):
 
     assert run((1, 10), (1, 5, "1")) == [(1, "logic_1")]
     assert run((2, 20), (2, 15, "2")) == [(1, "logic_1"), (2, "logic_2")]
+
+
+class _Value:
+    """A state value that is kept in memory."""
+
+    value = None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def clear(self):
+        self.value = None
+
+
+class _Handle:
+    def getValueState(self, name, schema):
+        return _Value()
+
+    def registerTimer(self, at):
+        pass
+
+    deleteTimer = registerTimer
+
+
+def test_a_busy_sensor_takes_little_memory():
+    alarm = RisingAlarm(10_000_000)
+    alarm.init(_Handle())
+    n = 50_000
+    # Made-up readings, newest first.
+    rows = (Row(id="s", ts=i, vc=i % 7 or None, at=1_000_000 * i, seq=i) for i in range(n, 0, -1))
+    tracemalloc.start()
+    passed = sum(1 for row in alarm.handleInputRows(("s",), rows, None) if row.alarm_at is None)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert passed == n
+    assert peak < 100 * n

@@ -5,13 +5,16 @@ as Spark's ``rate`` source, can move it on while nothing else arrives (:func:`cl
 that time, as micro-batches of a log do.  Timers count whole milliseconds, so one
 that is due in the clock's last millisecond fires once the clock moves on.
 
-A micro-batch hands each key its rows in one Python call, which sorts them; ``maxFilesPerTrigger`` bounds their number.
+A micro-batch hands each key its rows in one Python call, which sorts them.  Readings wait for that as plain numbers, about
+forty bytes each; ``maxFilesPerTrigger`` bounds how many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
@@ -33,6 +36,20 @@ def _due_ms(at: int) -> int:
     return -(-at // 1000)
 
 
+#: Stands for null among packed numbers; no level and no time in seconds is that low.
+MISSING = -(2**63)
+
+
+def _in_order(rows: Iterable[Row]) -> Iterator[tuple[int, int, int | None, int | None]]:
+    """``(at, seq, ts, vc)`` of the rows by ``(at, seq)``."""
+    at, seq, ts, vc = columns = [array("q") for _ in range(4)]
+    for row in rows:
+        for column, value in zip(columns, (row.at, row.seq, row.ts, row.vc)):
+            column.append(MISSING if value is None else value)
+    for i in np.lexsort((np.asarray(seq), np.asarray(at))):
+        yield at[i], seq[i], None if ts[i] == MISSING else ts[i], None if vc[i] == MISSING else vc[i]
+
+
 class RisingAlarm(StatefulProcessor):
     """Passes every reading on, and raises an alarm when a level has kept rising for ``hold_us``.
 
@@ -52,18 +69,18 @@ class RisingAlarm(StatefulProcessor):
             return
         at, seq, level = self.last.get() if self.last.exists() else (-(2**63), 0, None)
         before = armed = tuple(self.armed.get()) if self.armed.exists() else None
-        for row in sorted(rows, key=lambda row: (row.at, row.seq)):
-            if (row.at, row.seq) <= (at, seq):
+        for row_at, row_seq, ts, vc in _in_order(rows):
+            if (row_at, row_seq) <= (at, seq):
                 continue
-            at, seq = row.at, row.seq
-            yield Row(id=key[0], ts=row.ts, vc=row.vc, at=at, seq=seq, alarm_at=None, armed_seq=None)
-            if row.vc is None:
+            at, seq = row_at, row_seq
+            yield Row(id=key[0], ts=ts, vc=vc, at=at, seq=seq, alarm_at=None, armed_seq=None)
+            if vc is None:
                 continue
             if armed and armed[0] <= at:
                 yield self._alarm(key, armed)
                 armed = None
-            armed = (armed or (at + self.hold_us, seq)) if level is None or row.vc > level else None
-            level = row.vc
+            armed = (armed or (at + self.hold_us, seq)) if level is None or vc > level else None
+            level = vc
         self.last.update((at, seq, level))
         if armed != before:
             if before:
