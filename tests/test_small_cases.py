@@ -160,3 +160,10 @@ def test_runs_match_brute_force_without_joining_readings(spark):
         found = job(spark, d)
         assert sorted((r.id, tuple(r.seqs), r.first_ts, r.last_ts) for r in found.collect()) == sorted(expected)
         assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_panes_are_spread_over_tasks_before_they_become_windows(spark):
+    df = spark.range(100).select((F.col("id") % 7).alias("item"), "id")
+    counts = windows.sliding_aggregate(df, ["item"], F.col("id"), 60, 5, {"ct": ("count", F.lit(1))})
+    assert counts.agg(F.sum("ct")).first()[0] == 100 * 12
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()

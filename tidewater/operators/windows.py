@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Running, number_bucket, running
+from tidewater.operators.scan import Running, dealt, number_bucket, running
 
 # Partial aggregate, then how partials merge.
 _MERGE = {"count": "sum", "sum": "sum", "max": "max", "min": "min"}
@@ -63,8 +63,9 @@ def sliding_aggregate(
         p = F.col("__pane")
         first_k = F.ceil((p + F.lit(pane - size)) / F.lit(slide))
         last_k = F.floor(p / F.lit(slide))
+        # A task holds the windows of all its panes.  With the columns in this order Spark keeps the shuffle beside that of the panes.
         out = (
-            panes.withColumn("__k", F.explode(F.sequence(first_k, last_k)))
+            dealt(panes, "__pane", *keys).withColumn("__k", F.explode(F.sequence(first_k, last_k)))
             .groupBy(*keys, (F.col("__k") * F.lit(slide)).alias("window_start"))
             .agg(*[_agg(_MERGE[kind], F.col(name)).alias(name) for name, (kind, _) in aggs.items()])
         )
