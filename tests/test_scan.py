@@ -63,3 +63,9 @@ def test_neighbors_match_lead_lag(spark):
         F.array(*[F.lag("vc", i).over(w) for i in (1, 2)]).alias("prev_vals"),
     )
     assert sorted(got.select("pos", "next_vals", "prev_vals").collect()) == sorted(plain.collect())
+
+
+def test_neighbors_of_a_small_table_are_spread_over_tasks(spark):
+    df = spark.createDataFrame(_rows(), "k string, pos long, t long, vc int")
+    found = neighbors(df, ["k"], ["pos"], number_bucket(F.col("pos"), 5), F.col("vc"), lead=1, distinct_on=["pos"])
+    assert found.groupBy(F.spark_partition_id()).count().count() > 4
