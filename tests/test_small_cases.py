@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.brute import rising_alarms
 from tidewater.functions.text import split_tokens
+from tidewater.operators.patterns import runs_within
 from tidewater.operators.timers import heartbeats
 from tidewater.plans import control, lateness, patterns, sensors, windows
 from tidewater.sources.feed import parse_feed
@@ -162,6 +163,16 @@ def test_runs_match_brute_force_without_joining_readings(spark):
         assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_no_window_holds_readings_with_the_list_of_their_neighbours(spark):
+    n = 3_000
+    # Made-up readings, all of one sensor and one second.
+    rows = spark.range(n).select(F.lit("busy").alias("id"), F.lit(7).cast("long").alias("ts"), F.col("id").alias("seq"))
+    found = runs_within(rows, "id", "ts", "seq", 3, 3, min_len=n - 1)
+    assert sorted(r.seqs for r in found.collect()) == [list(range(n - 1)), list(range(n)), list(range(1, n))]
+    last, *earlier = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert "collect_list" in last and not any("collect_list" in line for line in earlier)
+
+
 def test_panes_are_spread_over_tasks_before_they_become_windows(spark):
     df = spark.range(100).select((F.col("id") % 7).alias("item"), "id")
     counts = windows.sliding_aggregate(df, ["item"], F.col("id"), 60, 5, {"ct": ("count", F.lit(1))})
